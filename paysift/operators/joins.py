@@ -1,0 +1,19 @@
+"""Join helpers for dimension lookups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Catalogs below this many rows are broadcast to every task.
+SMALL_TABLE_ROWS = 100_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Broadcast ``dim`` only after checking it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows. Larger tables are left to
+    a shuffle join, which adaptive execution may still turn into a
+    broadcast once it has measured the actual size.
+    """
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
