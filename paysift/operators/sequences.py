@@ -38,10 +38,12 @@ def running_total(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
     inner = Window.partitionBy(*group_cols, bucket_col).orderBy(*order_cols).rowsBetween(_UNBOUNDED, 0)
     totals = df.groupBy(*group_cols, bucket_col).agg(F.sum(value_col).alias("_bucket_total"))
     across = Window.partitionBy(*group_cols).orderBy(bucket_col).rowsBetween(_UNBOUNDED, -1)
-    carry = totals.select(*group_cols, bucket_col,
+    carry = totals.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
+                          F.col(bucket_col).alias("_gb"),
                           F.coalesce(F.sum("_bucket_total").over(across), F.lit(0)).alias("_carry"))
     within = df.withColumn(out_col, F.sum(value_col).over(inner))
-    cond = [within[c].eqNullSafe(carry[c]) for c in group_cols] + [within[bucket_col] == carry[bucket_col]]
+    cond = [within[c].eqNullSafe(carry[f"_g{i}"]) for i, c in enumerate(group_cols)]
+    cond.append(within[bucket_col] == carry["_gb"])
     joined = within.join(carry, on=cond, how="inner")
     return joined.select(*[within[c] for c in within.columns if c != out_col],
                          (within[out_col] + carry["_carry"]).alias(out_col))
@@ -65,8 +67,10 @@ def neighbor_time(df: DataFrame, group_cols: Sequence[str], ts_col: str,
     edge = F.max(ts_col) if previous else F.min(ts_col)
     edges = bucketed.groupBy(*group_cols, "_bucket").agg(edge.alias("_edge"))
     across = Window.partitionBy(*group_cols).orderBy("_bucket")
-    edges = edges.select(*group_cols, "_bucket", step("_edge").over(across).alias("_carry"))
-    cond = [bucketed[c].eqNullSafe(edges[c]) for c in group_cols] + [bucketed["_bucket"] == edges["_bucket"]]
+    edges = edges.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
+                         F.col("_bucket").alias("_gb"), step("_edge").over(across).alias("_carry"))
+    cond = [bucketed[c].eqNullSafe(edges[f"_g{i}"]) for i, c in enumerate(group_cols)]
+    cond.append(bucketed["_bucket"] == edges["_gb"])
     joined = bucketed.join(edges, on=cond, how="inner")
     keep = [bucketed[c] for c in bucketed.columns if c not in (out_col, "_bucket")]
     return joined.select(*keep, F.coalesce(bucketed[out_col], edges["_carry"]).alias(out_col))

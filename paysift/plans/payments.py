@@ -536,3 +536,55 @@ MASKED_PAYMENT_EXPORT_SQL = (
     + _MASK.format(v="c.ip_address") + " AS masked_ip, " + _MASK.format(v="u.email") + " AS masked_email, "
     + _DEVICE.format(u="c.user_agent") + " AS device_class FROM (" + _CURRENT + ") c "
     "LEFT JOIN app_users u ON c.user_id = u.user_id")
+
+
+# --- time-window and index jobs ------------------------------------------------------
+
+def ip_payment_velocity(spark: SparkSession, data_dir: str, window_seconds: int = 3600) -> DataFrame:
+    """Per current payment with an IP: payments and distinct users from that IP in the past hour.
+
+    Counted with a bucketed sweep (``operators.sequences.sliding_counts``), so
+    a shared proxy address with a large share of traffic is spread over many
+    tasks instead of one window partition.
+    """
+    from paysift.operators.sequences import sliding_counts
+
+    current = ops.current_versions(_payments(spark, data_dir).select(
+        "transaction_id", "created_at", "ip_address", "transaction_ts", "user_id"))
+    current = current.where(F.col("ip_address").isNotNull()).drop("created_at")
+    counts = sliding_counts(current, "ip_address", "transaction_ts", "transaction_id", window_seconds,
+                            distinct_col="user_id")
+    return current.join(counts, on="transaction_id", how="inner").select(
+        "transaction_id", "ip_address", "transaction_ts",
+        F.col("window_count").alias("payments_last_hour"),
+        F.col("window_distinct").alias("distinct_users_last_hour"))
+
+
+IP_PAYMENT_VELOCITY_SQL = (
+    "WITH c AS (SELECT * FROM (" + _CURRENT + ") WHERE ip_address IS NOT NULL) "
+    "SELECT a.transaction_id, a.ip_address, a.transaction_ts, count(*) AS payments_last_hour, "
+    "count(DISTINCT b.user_id) AS distinct_users_last_hour FROM c a JOIN c b ON a.ip_address = b.ip_address "
+    "AND b.transaction_ts BETWEEN a.transaction_ts - INTERVAL 3600 SECOND AND a.transaction_ts "
+    "GROUP BY a.transaction_id, a.ip_address, a.transaction_ts")
+
+
+def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  path: str | None = None, table: str | None = None) -> DataFrame:
+    """Build the enriched payment index and store it partitioned by UTC payment date.
+
+    Each date partition is replaced as a whole (dynamic partition
+    overwrite), so a rerun with the same ``as_of`` leaves the stored index
+    unchanged. With ``table`` the folder is also registered in the catalog.
+    """
+    from paysift.schemas import PAYMENT_INDEX
+    from paysift.session import work_path
+
+    index = ops.payment_index(_payments(spark, data_dir), load(spark, data_dir, "merchants"), as_of)
+    target = path or work_path(spark, "payment_index")
+    (index.repartition("payment_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("payment_date").parquet(target))
+    if table:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{target}'")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    stored = spark.read.schema(PAYMENT_INDEX.add("payment_date", "date")).parquet(target)
+    return stored.drop("payment_date")
