@@ -581,7 +581,7 @@ def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
 
     index = ops.payment_index(_payments(spark, data_dir), load(spark, data_dir, "merchants"), as_of)
     target = path or work_path(spark, "payment_index")
-    (index.repartition("payment_date").write.mode("overwrite")
+    (index.hint("rebalance", "payment_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("payment_date").parquet(target))
     if table:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{target}'")

@@ -81,11 +81,13 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` as one storage partition per distinct value of ``partition_by``.
 
-    Rows are first clustered by the partition columns so each task writes
-    few partitions; NULL values become Spark's default partition and read
-    back as NULL.
+    Rows are clustered by the partition columns so each task writes few
+    partitions; the rebalance hint lets adaptive execution split a hot
+    partition (one busy merchant-day) over several tasks and merge small
+    ones. NULL values become Spark's default partition and read back as NULL.
     """
-    df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def write_dual(spark: SparkSession, df: DataFrame, table: str | None, path: str | None,
