@@ -194,9 +194,11 @@ def top_merchants_by_volume(payments: DataFrame, merchants: DataFrame, k: int =
                          & F.col("amount").isNotNull())
     volumes = done.groupBy("merchant_id").agg(_sum_decimal("amount").alias("volume"),
                                               F.count(F.lit(1)).alias("payment_count"))
-    top = volumes.orderBy(F.col("volume").desc(), F.col("merchant_id").asc()).limit(k)
     names = merchants.select(F.col("merchant_id").alias("_m_id"), "merchant_name")
-    named = F.broadcast(top).join(names, F.col("merchant_id") == F.col("_m_id"), "left")
+    # Names are joined per merchant (dimension-sized on both sides) before the
+    # top-k, so the payment aggregate is computed once.
+    named = volumes.join(names, F.col("merchant_id") == F.col("_m_id"), "left")
+    named = named.orderBy(F.col("volume").desc(), F.col("merchant_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("volume").desc(), F.col("merchant_id").asc()))
     return named.select(rank.cast("int").alias("rank"), "merchant_id", "merchant_name", "volume", "payment_count")
 
