@@ -27,26 +27,35 @@ def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:
 
 
 def running_total(df: DataFrame, group_cols: Sequence[str], bucket_col: str,
-                  order_cols: Sequence[Column | str], value_col: str, out_col: str) -> DataFrame:
-    """Cumulative sum of ``value_col`` per group in (bucket, order) order, row inclusive.
+                  order_cols: Sequence[Column | str], value_col: str | Sequence[str],
+                  out_col: str | Sequence[str]) -> DataFrame:
+    """Cumulative sums of ``value_col`` per group in (bucket, order) order, row inclusive.
 
     ``bucket_col`` must be non-decreasing along ``order_cols`` within a group.
     Rows are summed inside each (group, bucket); earlier buckets contribute
     one carried total each, computed over a table of one row per bucket.
+    Several value columns may be summed in the same pass. Group keys must
+    not be NULL (plain equality keeps the join on the window's partitioning).
     """
     group_cols = list(group_cols)
+    values = [value_col] if isinstance(value_col, str) else list(value_col)
+    outs = [out_col] if isinstance(out_col, str) else list(out_col)
     inner = Window.partitionBy(*group_cols, bucket_col).orderBy(*order_cols).rowsBetween(_UNBOUNDED, 0)
-    totals = df.groupBy(*group_cols, bucket_col).agg(F.sum(value_col).alias("_bucket_total"))
+    within = df.select("*", *[F.sum(v).over(inner).alias(o) for v, o in zip(values, outs)])
+    # Bucket totals come from the windowed rows, which are already partitioned
+    # by (group, bucket): no second shuffle and no second pass over the input.
+    totals = within.groupBy(*group_cols, bucket_col).agg(
+        *[F.sum(v).alias(f"_bucket_total{i}") for i, v in enumerate(values)])
     across = Window.partitionBy(*group_cols).orderBy(bucket_col).rowsBetween(_UNBOUNDED, -1)
     carry = totals.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
                           F.col(bucket_col).alias("_gb"),
-                          F.coalesce(F.sum("_bucket_total").over(across), F.lit(0)).alias("_carry"))
-    within = df.withColumn(out_col, F.sum(value_col).over(inner))
-    cond = [within[c].eqNullSafe(carry[f"_g{i}"]) for i, c in enumerate(group_cols)]
+                          *[F.coalesce(F.sum(f"_bucket_total{i}").over(across), F.lit(0)).alias(f"_carry{i}")
+                            for i in range(len(values))])
+    cond = [within[c] == carry[f"_g{i}"] for i, c in enumerate(group_cols)]
     cond.append(within[bucket_col] == carry["_gb"])
     joined = within.join(carry, on=cond, how="inner")
-    return joined.select(*[within[c] for c in within.columns if c != out_col],
-                         (within[out_col] + carry["_carry"]).alias(out_col))
+    return joined.select(*[within[c] for c in within.columns if c not in outs],
+                         *[(within[o] + carry[f"_carry{i}"]).alias(o) for i, o in enumerate(outs)])
 
 
 def neighbor_time(df: DataFrame, group_cols: Sequence[str], ts_col: str,
@@ -55,8 +64,7 @@ def neighbor_time(df: DataFrame, group_cols: Sequence[str], ts_col: str,
     """Timestamp of the previous (or next) row of the same group.
 
     Rows are ordered by ``ts_col`` then ``tie_cols``. NULL for the first (or
-    last) row of a group. Group keys are matched null-safely, so NULL forms
-    a group of its own.
+    last) row of a group. Group keys must not be NULL.
     """
     group_cols = list(group_cols)
     order = [F.col(ts_col), *[F.col(c) for c in tie_cols]]
@@ -69,7 +77,7 @@ def neighbor_time(df: DataFrame, group_cols: Sequence[str], ts_col: str,
     across = Window.partitionBy(*group_cols).orderBy("_bucket")
     edges = edges.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)],
                          F.col("_bucket").alias("_gb"), step("_edge").over(across).alias("_carry"))
-    cond = [bucketed[c].eqNullSafe(edges[f"_g{i}"]) for i, c in enumerate(group_cols)]
+    cond = [bucketed[c] == edges[f"_g{i}"] for i, c in enumerate(group_cols)]
     cond.append(bucketed["_bucket"] == edges["_gb"])
     joined = bucketed.join(edges, on=cond, how="inner")
     keep = [bucketed[c] for c in bucketed.columns if c not in (out_col, "_bucket")]
@@ -85,38 +93,40 @@ def sliding_counts(events: DataFrame, group_col: str, ts_col: str, id_col: str,
     plus the window; the count at a row is the running total of all changes
     at or before its time. For distinct values each (group, value, time)
     counts only until the next time the same value appears, so a value is
-    present exactly while its latest appearance is inside the window.
+    present exactly while its latest appearance is inside the window. Both
+    kinds of change run through one bucketed running total.
     Returns ``id_col``, ``window_count`` and (if asked) ``window_distinct``.
     """
     one = F.expr("INTERVAL 1 MICROSECOND")
     span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(window_seconds))
-
-    def sweep(changes: DataFrame, queries: DataFrame, out: str) -> DataFrame:
-        # kind 0 = change, kind 1 = query: changes at a query's instant come first.
-        rows = changes.select(group_col, F.col("_t"), F.col("_delta"), F.lit(0).alias("_kind"),
-                              F.lit(None).cast("string").alias(id_col)).unionByName(
-            queries.select(group_col, F.col(ts_col).alias("_t"), F.lit(0).alias("_delta"),
-                           F.lit(1).alias("_kind"), F.col(id_col)))
-        rows = rows.withColumn("_bucket", time_bucket("_t", bucket_seconds))
-        summed = running_total(rows, [group_col], "_bucket", ["_t", "_kind"], "_delta", out)
-        return summed.where(F.col("_kind") == 1).select(id_col, F.col(out).cast("long").alias(out))
-
     base = events.select(group_col, ts_col, id_col, *([distinct_col] if distinct_col else []))
-    counted = base.select(group_col, F.col(ts_col).alias("_t"), F.lit(1).alias("_delta")).unionByName(
-        base.select(group_col, (F.col(ts_col) + span + one).alias("_t"), F.lit(-1).alias("_delta")))
-    result = sweep(counted, base, "window_count")
-    if distinct_col is None:
-        return result
-    present = (base.where(F.col(distinct_col).isNotNull())
-               .select(group_col, distinct_col, ts_col).distinct())
-    present = neighbor_time(present, [group_col, distinct_col], ts_col, [], "_next",
-                            previous=False, bucket_seconds=bucket_seconds)
-    ends = F.when(F.col("_next").isNull(), F.col(ts_col) + span + one).otherwise(
-        F.least(F.col("_next"), F.col(ts_col) + span + one))
-    distinct_changes = present.select(group_col, F.col(ts_col).alias("_t"), F.lit(1).alias("_delta")).unionByName(
-        present.select(group_col, ends.alias("_t"), F.lit(-1).alias("_delta")))
-    distinct = sweep(distinct_changes, base, "window_distinct")
-    return result.join(distinct, on=id_col, how="inner")
+
+    def change(t, d_count, d_distinct, frame):
+        return frame.select(group_col, t.alias("_t"), F.lit(0).alias("_kind"), F.lit(d_count).alias("_dc"),
+                            F.lit(d_distinct).alias("_dd"), F.lit(None).cast("string").alias(id_col))
+
+    parts = [change(F.col(ts_col), 1, 0, base), change(F.col(ts_col) + span + one, -1, 0, base)]
+    if distinct_col is not None:
+        present = (base.where(F.col(distinct_col).isNotNull())
+                   .select(group_col, distinct_col, ts_col).distinct())
+        present = neighbor_time(present, [group_col, distinct_col], ts_col, [], "_next",
+                                previous=False, bucket_seconds=bucket_seconds)
+        end = F.when(F.col("_next").isNull(), F.col(ts_col) + span + one).otherwise(
+            F.least(F.col("_next"), F.col(ts_col) + span + one))
+        parts += [change(F.col(ts_col), 0, 1, present), change(end, 0, -1, present)]
+    # kind 0 = change, kind 1 = query: changes at a query's instant come first.
+    parts.append(base.select(group_col, F.col(ts_col).alias("_t"), F.lit(1).alias("_kind"),
+                             F.lit(0).alias("_dc"), F.lit(0).alias("_dd"), F.col(id_col)))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    rows = rows.withColumn("_bucket", time_bucket("_t", bucket_seconds))
+    summed = running_total(rows, [group_col], "_bucket", ["_t", "_kind"], ["_dc", "_dd"],
+                           ["window_count", "window_distinct"])
+    out = [F.col(id_col), F.col("window_count").cast("long").alias("window_count")]
+    if distinct_col is not None:
+        out.append(F.col("window_distinct").cast("long").alias("window_distinct"))
+    return summed.where(F.col("_kind") == 1).select(*out)
 
 
 def row_index(df: DataFrame, ts_col: str, tie_cols: Sequence[str], out_col: str,

@@ -257,9 +257,19 @@ def latest_payment_state(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_PAYMENT_STATE_SQL = _CURRENT
 
 
-def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and total per UTC day, normalized status and currency, over current versions."""
-    return summaries.daily_metrics(_payments(spark, data_dir))
+def daily_metrics(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Count and total per UTC day, normalized status and currency, over current versions.
+
+    Stored as a table partitioned by metric_date (each day's partition is
+    replaced as a whole, so reruns are idempotent) and read back.
+    """
+    from paysift.session import work_path
+
+    metrics = summaries.daily_metrics(_payments(spark, data_dir))
+    target = path or work_path(spark, "daily_metrics")
+    (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("metric_date").parquet(target))
+    return spark.read.schema(metrics.schema).parquet(target).select(*metrics.columns)
 
 
 DAILY_METRICS_SQL = (
@@ -289,10 +299,20 @@ QUALITY_REPORT_SQL = (
     "count(*) FILTER (WHERE amount <= 0) AS non_positive_amount FROM payments")
 
 
-def dataset_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One metrics record each for payments, merchants and app_users."""
+def dataset_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                    metrics_path: str | None = None) -> DataFrame:
+    """One metrics record each for payments, merchants and app_users, appended to a metrics table.
+
+    Returns this run's records, read back from the metrics table.
+    """
+    from paysift.session import work_path
+
     tables = {name: load(spark, data_dir, name) for name in ("payments", "merchants", "app_users")}
-    return summaries.dataset_metrics(tables, as_of, {"payments": "amount"})
+    records = summaries.dataset_metrics(tables, as_of, {"payments": "amount"})
+    target = metrics_path or work_path(spark, "metrics")
+    records.write.mode("append").parquet(target)
+    stored = spark.read.schema(records.schema).parquet(target)
+    return stored.where(F.col("processingTimestamp") == F.lit(as_of).cast("timestamp"))
 
 
 DATASET_METRICS_SQL = (
@@ -568,6 +588,33 @@ IP_PAYMENT_VELOCITY_SQL = (
     "GROUP BY a.transaction_id, a.ip_address, a.transaction_ts")
 
 
+_DERIVED_SQL = (
+    "map_from_entries(list_filter([{{'k': 'source', 'v': " + _DEVICE.format(u="{u}") + "}}, "
+    "{{'k': 'region', 'v': {c}}}, {{'k': 'merchant_category', 'v': {i}}}, "
+    "{{'k': 'amount_band', 'v': " + _BAND.format(a="{a}") + "}}], lambda e: e.v IS NOT NULL))")
+
+PAYMENT_INDEX_SQL = (
+    "WITH c AS (SELECT * EXCLUDE (status), " + _norm("status") + " AS status FROM (" + _CURRENT + ")) "
+    "SELECT c.transaction_id, c.merchant_id, c.user_id, c.status, c.amount, m.merchant_name, "
+    "true AS merchant_active_flag, CASE WHEN m.risk_score IS NULL THEN NULL WHEN "
+    + _FRAUD.format(k=_RISK.format(a="c.amount", r="m.risk_score", m="c.payment_method"), s="c.status",
+                    rc="c.reason_code")
+    + " THEN 'HIGH' ELSE 'LOW' END AS combined_risk_level, "
+    "TIMESTAMPTZ '2026-06-30 00:00:00+00' AS index_created_at, "
+    + _DERIVED_SQL.format(u="c.user_agent", c="m.country_code", i="m.industry", a="c.amount")
+    + " AS any_other_derived FROM c JOIN merchants m ON c.merchant_id = m.merchant_id AND m.status = 'ACTIVE' "
+    "WHERE c.status IS DISTINCT FROM 'DECLINED'")
+
+DERIVED_ATTRIBUTES_SQL = (
+    "SELECT p.transaction_id, " + _DERIVED_SQL.format(u="p.user_agent", c="m.country_code", i="m.industry",
+                                                       a="p.amount")
+    + " AS any_other_derived FROM payments p LEFT JOIN merchants m ON p.merchant_id = m.merchant_id")
+
+# Unicode default lower-casing maps U+0130 to 'i' + U+0307; the rest is the simple mapping.
+LOWERCASE_TEXT_SQL = ("SELECT merchant_id, merchant_name, lower(replace(merchant_name, chr(304), 'i' || chr(775))) "
+                      "AS merchant_name_lower FROM merchants")
+
+
 def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                   path: str | None = None, table: str | None = None) -> DataFrame:
     """Build the enriched payment index and store it partitioned by UTC payment date.

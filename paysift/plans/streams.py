@@ -87,3 +87,34 @@ def publish_payment_messages(spark: SparkSession, data_dir: str, path: str | Non
     topics.publish_messages(topics.encode_messages(load(spark, data_dir, "payments")), fmt="parquet", path=target)
     published = spark.read.parquet(target)
     return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+# Portable SQL of the decoded topic and of the stream results over the whole topic.
+_DECODED_SQL = (
+    "WITH r AS (SELECT *, CASE WHEN value IS NOT NULL THEN decode(value) END AS txt FROM payment_messages), "
+    "d AS (SELECT *, CASE WHEN regexp_full_match(txt, '\\s*\\{[\\s\\S]*\\}\\s*') AND json_valid(txt) "
+    "THEN CAST(txt AS JSON) END AS j FROM r) "
+    "SELECT topic, \"partition\", \"offset\", \"timestamp\", "
+    "json_extract_string(j, '$.tx_id') AS tx_id, json_extract_string(j, '$.user_id') AS user_id, "
+    "json_extract_string(j, '$.merchant_id') AS merchant_id, "
+    "CASE WHEN json_type(j, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+    "THEN CAST(json_extract(j, '$.amount') AS DOUBLE) END AS amount, "
+    "json_extract_string(j, '$.currency') AS currency, json_extract_string(j, '$.status') AS status, "
+    "json_extract_string(j, '$.failure_reason') AS failure_reason, "
+    "json_extract_string(j, '$.payment_method') AS payment_method FROM d")
+
+STREAM_INGEST_PAYMENTS_SQL = _DECODED_SQL
+
+STREAM_DECODE_PAYMENTS_SQL = (
+    "SELECT tx_id, user_id, merchant_id, amount, currency, status, failure_reason, payment_method FROM ("
+    + _DECODED_SQL + ")")
+
+STREAM_DEDUPE_MESSAGES_SQL = (
+    "SELECT tx_id, \"partition\", \"offset\", \"timestamp\", user_id, merchant_id, amount, currency, status, "
+    "failure_reason, payment_method FROM (" + _DECODED_SQL + ") WHERE tx_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY \"timestamp\", \"partition\", \"offset\") = 1")
+
+STREAM_MERCHANT_COUNTS_SQL = (
+    "SELECT time_bucket(INTERVAL 10 MINUTE, \"timestamp\") AS window_start, "
+    "time_bucket(INTERVAL 10 MINUTE, \"timestamp\") + INTERVAL 10 MINUTE AS window_end, merchant_id, "
+    "count(*) AS message_count, sum(amount) AS amount_total FROM (" + _DECODED_SQL + ") GROUP BY 1, 2, 3")

@@ -44,6 +44,10 @@ CASES = [
     ("mask_sensitive", jobs.MASK_SENSITIVE_SQL),
     ("status_message", jobs.STATUS_MESSAGE_SQL),
     ("masked_payment_export", jobs.MASKED_PAYMENT_EXPORT_SQL),
+    ("ip_payment_velocity", jobs.IP_PAYMENT_VELOCITY_SQL),
+    ("payment_index", jobs.PAYMENT_INDEX_SQL),
+    ("derived_attributes", jobs.DERIVED_ATTRIBUTES_SQL),
+    ("lowercase_text", jobs.LOWERCASE_TEXT_SQL),
 ]
 
 
@@ -53,3 +57,15 @@ def test_matches_sql(spark, request, folder, name, sql):
     data_dir = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same(df, duck(data_dir), sql)
+
+
+def test_payment_index_rerun_leaves_table_unchanged(spark, odd):
+    from paysift.session import work_path
+    from tests.compare import spark_rows
+
+    path = work_path(spark, "index")
+    first = spark_rows(jobs.payment_index(spark, odd, path=path))[1]
+    second = spark_rows(jobs.payment_index(spark, odd, path=path))[1]
+    assert first == second
+    dates = {r[0] for r in spark.read.parquet(path).select("payment_date").distinct().collect()}
+    assert len(dates) > 1

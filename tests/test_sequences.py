@@ -45,6 +45,8 @@ def test_sliding_counts_match_brute_force(spark, events, bucket):
 @pytest.mark.parametrize("previous", [True, False])
 def test_neighbor_time_matches_brute_force(spark, events, previous):
     rows, df = events
+    rows = [r for r in rows if r[1] is not None]
+    df = df.where("k IS NOT NULL")
     got = {r["id"]: r["n"] for r in neighbor_time(df, ["k"], "t", ["id"], "n", previous=previous,
                                                   bucket_seconds=60).collect()}
     want = {}

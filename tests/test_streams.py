@@ -3,11 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paysift.plans import streams as stream_jobs
 from paysift.schemas import AD_EVENTS
 from paysift.session import work_path
 from paysift.streaming import jobs, topics
+from tests.compare import assert_same, duck
 
 
 def _split_topic(spark, data_dir, parts=4):
@@ -75,7 +78,6 @@ def test_dedupe_keeps_earliest_even_when_late(spark, sf001):
         jobs.run_update_log(agg, log, ckpt, available_now=True).awaitTermination()
     got = jobs.latest_from_log(spark, log, ["tx_id"], agg.schema)
     decoded = topics.decode_records(records).where(F.col("tx_id").isNotNull())
-    from pyspark.sql import Window
     w = Window.partitionBy("tx_id").orderBy("timestamp", "partition", "offset")
     want = decoded.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
     cols = ["tx_id", "partition", "offset", "timestamp", "amount"]
@@ -110,3 +112,18 @@ def test_fraud_alerts_equal_batch(spark, sf001, threshold):
     want = clicks.groupBy(F.window("click_time", "5 minutes").alias("w")).agg(
         F.count_if(F.col("is_fraud") == 1).alias("n")).where(F.col("n") / 300.0 > threshold).select("w.start", "n")
     assert _key_rows(got, ["window_start", "fraud_count"]) == _key_rows(want, want.columns)
+
+
+SQL_CASES = [
+    ("stream_ingest_payments", stream_jobs.STREAM_INGEST_PAYMENTS_SQL),
+    ("stream_decode_payments", stream_jobs.STREAM_DECODE_PAYMENTS_SQL),
+    ("stream_dedupe_messages", stream_jobs.STREAM_DEDUPE_MESSAGES_SQL),
+    ("stream_merchant_counts", stream_jobs.STREAM_MERCHANT_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_stream_jobs_match_sql(spark, request, folder, name, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(getattr(stream_jobs, name)(spark, data_dir), duck(data_dir), sql)
