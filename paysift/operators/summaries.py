@@ -252,3 +252,37 @@ def merchant_daily_rolling_volume(payments: DataFrame, days: int = 7) -> DataFra
     return daily.select("merchant_id", "metric_date",
                         F.col("_day").cast("decimal(22,2)").alias("day_amount"),
                         F.sum("_day").over(w).cast("decimal(22,2)").alias("rolling_7d_amount"))
+
+
+def merchant_fraud_exposure(screened: DataFrame) -> DataFrame:
+    """Per merchant: screened current payments, flagged ones, their amount and share.
+
+    ``screened`` holds one row per current payment with merchant_id, amount
+    and fraud_flag. NULL merchant_id forms its own group.
+    """
+    return screened.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("screened_count"),
+        F.count_if(F.col("fraud_flag")).alias("flagged_count"),
+        F.sum(F.when(F.col("fraud_flag"), F.col("amount"))).cast("decimal(22,2)").alias("flagged_amount"),
+        (F.count_if(F.col("fraud_flag")) / F.count(F.lit(1))).cast("double").alias("flagged_share"))
+
+
+def daily_fee_revenue(payments: DataFrame, methods: DataFrame) -> DataFrame:
+    """Per UTC day and payment method: completed current payments, volume and fees.
+
+    Fees are amount x fee_bps / 10000 rounded half-up to cents per payment;
+    methods missing from the catalog (or NULL) keep a NULL fee. The catalog
+    is small and broadcast after a size check.
+    """
+    from paysift.operators.joins import broadcast_if_small
+
+    current = current_versions(payments.select("transaction_id", "created_at", "transaction_ts", "status",
+                                               "payment_method", "amount"))
+    done = current.where(rules.normalize_status("status") == "COMPLETED")
+    catalog = broadcast_if_small(methods.select(F.col("payment_method").alias("_pm"), "fee_bps"))
+    joined = done.join(catalog, done["payment_method"] == catalog["_pm"], "left")
+    fee = F.round(F.col("amount") * F.col("fee_bps").cast("decimal(10,0)") / F.lit(10000), 2)
+    return joined.groupBy(F.to_date("transaction_ts").alias("metric_date"), "payment_method").agg(
+        F.count(F.lit(1)).alias("payment_count"),
+        F.sum("amount").cast("decimal(22,2)").alias("volume"),
+        F.sum(fee).cast("decimal(22,2)").alias("fee_total"))

@@ -635,3 +635,34 @@ def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     stored = spark.read.schema(PAYMENT_INDEX.add("payment_date", "date")).parquet(target)
     return stored.drop("payment_date")
+
+
+# --- further reports ------------------------------------------------------------------
+
+def merchant_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: how many current payments the screen flags and how much money they carry."""
+    screened = payment_fraud_screen(spark, data_dir).select("transaction_id", "merchant_id", "fraud_flag")
+    current = ops.current_versions(_payments(spark, data_dir).select("transaction_id", "created_at", "amount"))
+    return summaries.merchant_fraud_exposure(screened.join(current.drop("created_at"), "transaction_id"))
+
+
+MERCHANT_FRAUD_EXPOSURE_SQL = (
+    "WITH s AS (" + PAYMENT_FRAUD_SCREEN_SQL.replace("SELECT transaction_id, merchant_id, status_norm AS status,",
+                                                     "SELECT transaction_id, merchant_id, amount, "
+                                                     "status_norm AS status,", 1) + ") "
+    "SELECT merchant_id, count(*) AS screened_count, count(*) FILTER (WHERE fraud_flag) AS flagged_count, "
+    "CAST(sum(amount) FILTER (WHERE fraud_flag) AS DECIMAL(22,2)) AS flagged_amount, "
+    "CAST(count(*) FILTER (WHERE fraud_flag) AS DOUBLE) / count(*) AS flagged_share FROM s GROUP BY merchant_id")
+
+
+def daily_fee_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and method: completed current payments, their volume and catalog fees."""
+    return summaries.daily_fee_revenue(_payments(spark, data_dir), load(spark, data_dir, "payment_methods"))
+
+
+DAILY_FEE_REVENUE_SQL = (
+    "SELECT " + _UTC_DATE.format(c="c.transaction_ts") + " AS metric_date, c.payment_method, "
+    "count(*) AS payment_count, CAST(sum(c.amount) AS DECIMAL(22,2)) AS volume, "
+    "CAST(sum(round(c.amount * m.fee_bps * 0.0001, 2)) AS DECIMAL(22,2)) AS fee_total "
+    "FROM (" + _CURRENT + ") c LEFT JOIN payment_methods m ON c.payment_method = m.payment_method "
+    "WHERE " + _norm("c.status") + " = 'COMPLETED' GROUP BY 1, 2")

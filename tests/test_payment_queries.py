@@ -48,6 +48,8 @@ CASES = [
     ("payment_index", jobs.PAYMENT_INDEX_SQL),
     ("derived_attributes", jobs.DERIVED_ATTRIBUTES_SQL),
     ("lowercase_text", jobs.LOWERCASE_TEXT_SQL),
+    ("merchant_fraud_exposure", jobs.MERCHANT_FRAUD_EXPOSURE_SQL),
+    ("daily_fee_revenue", jobs.DAILY_FEE_REVENUE_SQL),
 ]
 
 
