@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.schemas import GATEWAY_DROP
 from paysift.functions.timeparse import (
     parse_amount_text, parse_event_time, parse_plain_amount, parse_strict_event_time,
 )
@@ -36,6 +37,24 @@ def _renamed(name: str):
     return F.col(source).alias(name)
 
 
+def read_drop_files(spark: SparkSession, path: str, fmt: str = "csv",
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """Read raw gateway drop files (CSV, JSON or Parquet) with the fixed all-text drop schema.
+
+    Nothing is inferred: every field is read as text (line numbers as
+    integers) and kept with its padding, so the typing rules of
+    ``type_drops`` decide what is readable. CSV files are expected with a
+    header row.
+    """
+    reader = spark.read.schema(GATEWAY_DROP).format(fmt)
+    if fmt == "csv":
+        reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load(path)
+
+
 def conform_schema(drops: DataFrame) -> DataFrame:
     """Gateway rows in the transactions column names, order and types, without cleaning.
 

@@ -68,3 +68,20 @@ def test_history_has_one_open_version_per_merchant(spark, odd):
     history = mjobs.merchant_history(spark, odd)
     per = history.groupBy("merchant_id").agg(F.count_if("is_current").alias("open"))
     assert per.where("open <> 1").count() == 0
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_raw_drop_files_round_trip(spark, odd, fmt):
+    drops = spark.read.parquet(f"{odd}/gateway_drops.parquet")
+    path = work_path(spark, f"drops_{fmt}")
+    writer = drops.write.mode("overwrite")
+    options = {}
+    if fmt == "csv":
+        # CSV needs an explicit NULL marker to keep empty text apart from NULL.
+        options = {"nullValue": "\\N"}
+        (writer.option("header", "true").option("escape", '"').option("nullValue", "\\N")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    else:
+        writer.option("ignoreNullFields", "false").json(path)
+    back = gateway.read_drop_files(spark, path, fmt, options)
+    assert spark_rows(back)[1] == spark_rows(drops)[1]
