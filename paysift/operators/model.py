@@ -1,4 +1,4 @@
-"""Fraud classifier over click features, and the metrics to judge fraud scores."""
+"""Fraud classifier over click features, and the metrics that evaluate fraud scores."""
 
 from __future__ import annotations
 

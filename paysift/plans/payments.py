@@ -267,8 +267,11 @@ def daily_metrics(spark: SparkSession, data_dir: str, path: str | None = None) -
 
     metrics = summaries.daily_metrics(_payments(spark, data_dir))
     target = path or work_path(spark, "daily_metrics")
-    (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("metric_date").parquet(target))
+    # The metrics are small (days x statuses x currencies): spread the dates
+    # over the available cores so each task writes a few date folders.
+    parallelism = spark.sparkContext.defaultParallelism
+    (metrics.repartition(parallelism, "metric_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("metric_date").parquet(target))
     return spark.read.schema(metrics.schema).parquet(target).select(*metrics.columns)
 
 
