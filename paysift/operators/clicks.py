@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.calendar import utc_day_of_week, utc_hour
 from paysift.operators.joins import broadcast_if_small
 from paysift.operators.sequences import neighbor_time, row_index, sliding_counts
 from paysift.schemas import AD_EVENT_COLUMNS
@@ -51,8 +52,8 @@ def click_gap(clean: DataFrame) -> DataFrame:
 
 def click_time_features(clean: DataFrame) -> DataFrame:
     """UTC hour of day and weekday (1 = Sunday) of every click."""
-    return clean.select("event_id", F.hour("click_time").alias("hour_of_day"),
-                        F.dayofweek("click_time").alias("day_of_week"))
+    return clean.select("event_id", utc_hour("click_time").alias("hour_of_day"),
+                        utc_day_of_week("click_time").alias("day_of_week"))
 
 
 def chronological_split(clean: DataFrame, shares: tuple[float, float] = SPLIT_SHARES) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.calendar import utc_date, utc_today
 from paysift.functions import rules
 from paysift.schemas import PAYMENT_COLUMNS
 
@@ -59,7 +60,7 @@ def stamp_ingested_at(df: DataFrame, as_of: dt.datetime | None = None) -> DataFr
 def stamp_processing_date(df: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
     """Add ``processing_date``: the run date (default today's UTC date) as yyyy-MM-dd text."""
     if run_date is None:
-        day = F.to_date(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()))
+        day = utc_today()
     else:
         day = F.lit(str(run_date)[:10]).cast("date")
     return df.withColumn("processing_date", F.date_format(day, "yyyy-MM-dd"))
@@ -112,7 +113,7 @@ def convert_currency(payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
     rates = broadcast_if_small(fx_rates.select(
         F.col("currency").alias("_fx_currency"), F.col("rate_date").alias("_fx_date"), "usd_rate"))
-    day = F.to_date(payments["transaction_ts"])
+    day = utc_date(payments["transaction_ts"])
     joined = payments.join(rates, (payments["currency"] == rates["_fx_currency"]) & (day == rates["_fx_date"]), "left")
     return joined.withColumn(
         "amount_usd", F.round(F.col("amount") * F.col("usd_rate"), 2).cast("decimal(20,2)"))
@@ -163,5 +164,5 @@ def payment_index(payments: DataFrame, merchants: DataFrame, as_of: dt.datetime,
         F.lit(as_of).cast("timestamp").alias("index_created_at"),
         rules.derived_attributes(rules.device_class("user_agent"), "_m_country", "_m_industry",
                                  rules.amount_band("amount")).alias("any_other_derived"),
-        F.to_date("transaction_ts").alias("payment_date"),
+        utc_date("transaction_ts").alias("payment_date"),
     )

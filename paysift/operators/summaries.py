@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.functions.calendar import utc_date
 from paysift.functions import rules
 from paysift.operators.payments import current_versions
 
@@ -41,7 +42,7 @@ def daily_metrics(payments: DataFrame) -> DataFrame:
     current = current_versions(payments.select("transaction_id", "created_at", "transaction_ts",
                                                "status", "currency", "amount"))
     return current.groupBy(
-        F.to_date("transaction_ts").alias("metric_date"),
+        utc_date("transaction_ts").alias("metric_date"),
         rules.normalize_status("status").alias("status"),
         "currency",
     ).agg(F.count(F.lit(1)).alias("payment_count"), _sum_decimal("amount").alias("total_amount"))
@@ -146,7 +147,7 @@ def average_amount(payments: DataFrame) -> DataFrame:
 def late_arrival_report(payments: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     """Rows, late rows (recorded more than the lateness after payment) and maximum delay per UTC day."""
     delay = (F.unix_micros("created_at") - F.unix_micros("transaction_ts")) / F.lit(1_000_000.0)
-    return payments.groupBy(F.to_date("transaction_ts").alias("metric_date")).agg(
+    return payments.groupBy(utc_date("transaction_ts").alias("metric_date")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(delay > F.lit(float(lateness_seconds))).alias("late_count"),
         F.max(delay).alias("max_delay_seconds"))
@@ -175,7 +176,7 @@ def usd_daily_volume(payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
     current = current_versions(payments.select("transaction_id", "created_at", "transaction_ts",
                                                "currency", "amount"))
     converted = convert_currency(current, fx_rates)
-    return converted.groupBy(F.to_date("transaction_ts").alias("metric_date")).agg(
+    return converted.groupBy(utc_date("transaction_ts").alias("metric_date")).agg(
         F.count_if(F.col("amount_usd").isNotNull()).alias("converted_count"),
         F.count_if(F.col("amount").isNotNull() & F.col("usd_rate").isNull()).alias("unconverted_count"),
         _sum_decimal("amount_usd").alias("usd_total"))
@@ -245,7 +246,7 @@ def merchant_daily_rolling_volume(payments: DataFrame, days: int = 7) -> DataFra
     current = current_versions(payments.select("transaction_id", "created_at", "merchant_id",
                                                "transaction_ts", "amount"))
     current = current.where(F.col("merchant_id").isNotNull() & F.col("amount").isNotNull())
-    daily = current.groupBy("merchant_id", F.to_date("transaction_ts").alias("metric_date")).agg(
+    daily = current.groupBy("merchant_id", utc_date("transaction_ts").alias("metric_date")).agg(
         F.sum("amount").alias("_day"))
     w = (Window.partitionBy("merchant_id").orderBy(F.unix_date("metric_date"))
          .rangeBetween(-(days - 1), 0))
@@ -282,7 +283,7 @@ def daily_fee_revenue(payments: DataFrame, methods: DataFrame) -> DataFrame:
     catalog = broadcast_if_small(methods.select(F.col("payment_method").alias("_pm"), "fee_bps"))
     joined = done.join(catalog, done["payment_method"] == catalog["_pm"], "left")
     fee = F.round(F.col("amount") * F.col("fee_bps").cast("decimal(10,0)") / F.lit(10000), 2)
-    return joined.groupBy(F.to_date("transaction_ts").alias("metric_date"), "payment_method").agg(
+    return joined.groupBy(utc_date("transaction_ts").alias("metric_date"), "payment_method").agg(
         F.count(F.lit(1)).alias("payment_count"),
         F.sum("amount").cast("decimal(22,2)").alias("volume"),
         F.sum(fee).cast("decimal(22,2)").alias("fee_total"))

@@ -468,12 +468,17 @@ RISK_LEVEL_SQL = ("SELECT transaction_id, merchant_id, CASE WHEN merchant_risk I
                   "AS combined_risk_level FROM (" + _SCORED_SQL.format(src="payments") + ")")
 
 
+def _screened_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = ops.current_versions(_payments(spark, data_dir).select(
+        "transaction_id", "created_at", "merchant_id", "amount", "status", "reason_code", "payment_method"))
+    return ops.with_rules(current, load(spark, data_dir, "merchants"))
+
+
 def payment_fraud_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every current payment: normalized status, merchant risk, risk score, fraud flag."""
-    current = ops.current_versions(_payments(spark, data_dir).select(*PAYMENT_COLUMNS))
-    scored = ops.with_rules(current, load(spark, data_dir, "merchants"))
-    return scored.select("transaction_id", "merchant_id", F.col("status_norm").alias("status"),
-                         "merchant_risk", "risk_score", "fraud_flag")
+    return _screened_current(spark, data_dir).select(
+        "transaction_id", "merchant_id", F.col("status_norm").alias("status"), "merchant_risk", "risk_score",
+        "fraud_flag")
 
 
 PAYMENT_FRAUD_SCREEN_SQL = ("SELECT transaction_id, merchant_id, status_norm AS status, merchant_risk, "
@@ -644,9 +649,7 @@ def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
 
 def merchant_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merchant: how many current payments the screen flags and how much money they carry."""
-    screened = payment_fraud_screen(spark, data_dir).select("transaction_id", "merchant_id", "fraud_flag")
-    current = ops.current_versions(_payments(spark, data_dir).select("transaction_id", "created_at", "amount"))
-    return summaries.merchant_fraud_exposure(screened.join(current.drop("created_at"), "transaction_id"))
+    return summaries.merchant_fraud_exposure(_screened_current(spark, data_dir))
 
 
 MERCHANT_FRAUD_EXPOSURE_SQL = (

@@ -90,3 +90,12 @@ def test_metrics_on_built_scores(spark):
     none = model.classification_metrics(df.where("score < 0.2")).first()
     assert none.precision is None and none.f1 is None
     assert model.roc_auc(df.where("is_fraud = 1")).first()["auc"] is None
+
+
+def test_time_features_do_not_depend_on_session_zone(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(jobs.click_time_features(spark, sf001), duck(sf001), jobs.CLICK_TIME_FEATURES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

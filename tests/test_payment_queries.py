@@ -71,3 +71,18 @@ def test_payment_index_rerun_leaves_table_unchanged(spark, odd):
     assert first == second
     dates = {r[0] for r in spark.read.parquet(path).select("payment_date").distinct().collect()}
     assert len(dates) > 1
+
+
+ZONE_CASES = ["daily_metrics", "usd_daily_volume", "late_arrival_report", "merchant_daily_rolling_volume",
+              "payment_index", "convert_currency", "daily_fee_revenue"]
+
+
+@pytest.mark.parametrize("name", ZONE_CASES)
+def test_utc_days_do_not_depend_on_session_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        assert_same(df, duck(sf001), getattr(jobs, name.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
