@@ -139,3 +139,13 @@ def balance_classes(clean: DataFrame, fraud_weight: float = 5.0) -> DataFrame:
     """Training weight per click: ``fraud_weight`` for fraud, 1.0 otherwise."""
     return clean.select("event_id", "is_fraud", F.when(F.col("is_fraud") == 1, F.lit(float(fraud_weight)))
                         .otherwise(F.lit(1.0)).alias("weight"))
+
+
+def oversample_fraud(clean: DataFrame, factor: int = 5) -> DataFrame:
+    """Training rows with every fraud click repeated ``factor`` times (a resampling alternative to weights).
+
+    Repetition is exact and deterministic: each fraud row is exploded into
+    ``factor`` copies tagged with ``copy`` 1..factor; other rows keep copy 1.
+    """
+    copies = F.when(F.col("is_fraud") == 1, F.sequence(F.lit(1), F.lit(factor))).otherwise(F.array(F.lit(1)))
+    return clean.select("*", F.explode(copies).alias("copy"))

@@ -44,3 +44,23 @@ def read_database(spark: SparkSession, url: str, table: str, properties: dict[st
     if schema_ddl:
         reader = reader.option("customSchema", schema_ddl)
     return reader.load()
+
+
+def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None = None) -> DataFrame:
+    """Give rows an entity's column names, order and types.
+
+    ``renames`` maps entity column -> input column (default: the same name).
+    Values are cast with ``try_cast`` (unreadable values become NULL instead
+    of failing under ANSI mode); entity columns missing from the input are
+    NULL and extra input columns are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    renames = renames or {}
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        source = renames.get(field.name, field.name)
+        value = F.col(source).try_cast(field.dataType) if source in present else F.lit(None).cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return df.select(*cols)

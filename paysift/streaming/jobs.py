@@ -27,18 +27,23 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def ingest_payment_stream(records: DataFrame, table_path: str, checkpoint: str,
-                          available_now: bool = False) -> StreamingQuery:
-    """Append decoded records to a Parquet table; exactly once across restarts.
+def ingest_payment_stream(records: DataFrame, table_path: str | None, checkpoint: str,
+                          available_now: bool = False, table: str | None = None) -> StreamingQuery:
+    """Append decoded records to a Parquet folder or a catalog table; exactly once across restarts.
 
     The file sink commits each batch in its own log together with the
     checkpointed offsets, so a restart resumes after the last stored record
-    and never stores one twice.
+    and never stores one twice. With ``table`` the records go to that
+    catalog table (created on first use).
     """
     decoded = decode_records(records)
-    writer = (decoded.writeStream.format("parquet").option("path", table_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _start(writer, available_now)
+    writer = (decoded.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    if table:
+        return writer.toTable(table)
+    return writer.option("path", table_path).start()
 
 
 def emit_decoded(records: DataFrame, checkpoint: str, sink: str = "console",

@@ -99,3 +99,11 @@ def test_time_features_do_not_depend_on_session_zone(spark, sf001):
         assert_same(jobs.click_time_features(spark, sf001), duck(sf001), jobs.CLICK_TIME_FEATURES_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_oversample_repeats_fraud_rows(spark, odd):
+    clean = jobs.clean_clicks(spark, odd)
+    out = ops.oversample_fraud(clean, 5)
+    fraud, other = clean.where("is_fraud = 1").count(), clean.where("is_fraud = 0").count()
+    assert out.count() == 5 * fraud + other
+    assert out.where("is_fraud = 1").groupBy("event_id").count().where("count <> 5").count() == 0

@@ -1,6 +1,7 @@
 """Sinks, catalog tables and row-level changes on small tables built in the tests."""
 
 import datetime as dt
+from decimal import Decimal
 import uuid
 
 import pytest
@@ -147,3 +148,17 @@ def test_read_database_in_parallel(spark):
     assert many.rdd.getNumPartitions() == 5
     assert _rows(one) == _rows(many) == sorted(rows)
     assert _rows(many.where(F.col("MERCHANT_NAME").isNull())) == sorted(r for r in rows if r[1] is None)
+
+
+def test_conform_renames_casts_and_fills(spark):
+    from pyspark.sql import types as T
+
+    from paysift.sources.tables import conform
+
+    target = T.StructType([T.StructField("id", T.LongType()), T.StructField("amount", T.DecimalType(12, 2)),
+                           T.StructField("note", T.StringType())])
+    raw = spark.createDataFrame([("7", "12.5", "x"), ("8", "abc", "y")], "ident string, amt string, extra string")
+    got = conform(raw, target, {"id": "ident", "amount": "amt"})
+    assert got.schema == target
+    assert [tuple(r) for r in got.orderBy("id").collect()] == [(7, Decimal("12.50"), None),
+                                                              (8, None, None)]

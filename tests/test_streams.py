@@ -127,3 +127,44 @@ SQL_CASES = [
 def test_stream_jobs_match_sql(spark, request, folder, name, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(getattr(stream_jobs, name)(spark, data_dir), duck(data_dir), sql)
+
+
+def test_console_sink_emits_every_batch(spark, tiny):
+    stream = topics.read_topic_stream(spark, fmt="parquet", path=tiny,
+                                      options={"pathGlobFilter": "payment_messages.parquet"})
+    query = jobs.emit_decoded(stream, work_path(spark, "console_ckpt"), sink="console", available_now=True)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == 160
+
+
+def test_rate_driven_messages(spark):
+    from paysift.generate import synthetic
+
+    merchants = synthetic.gen_merchants(spark, 20, seed=1)
+    stream = synthetic.gen_messages(spark, merchants, seed=3, rate=50)
+    name = f"rate_{os.getpid()}"
+    query = stream.writeStream.format("memory").queryName(name).outputMode("append").start()
+    try:
+        query.awaitTermination(6)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.table(name)
+    assert got.count() > 0
+    assert got.join(merchants, "merchant_id", "left_anti").count() == 0
+    assert got.select("tx_id").distinct().count() == got.count()
+
+
+def test_ingest_into_catalog_table_resumes(spark, sf001):
+    records, parts = _split_topic(spark, sf001, parts=2)
+    incoming, ckpt = work_path(spark, "incoming"), work_path(spark, "ckpt")
+    namespace = f"s_{os.getpid()}_{len(parts)}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{work_path(spark, namespace)}'")
+    table = f"{namespace}.payment_records"
+    for p in parts:
+        _stage(spark, p, incoming)
+        jobs.ingest_payment_stream(_stream(spark, incoming), None, ckpt, available_now=True,
+                                   table=table).awaitTermination()
+    stored = spark.table(table)
+    assert stored.count() == records.count()
+    assert stored.select("topic", "partition", "offset").distinct().count() == records.count()
