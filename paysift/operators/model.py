@@ -25,7 +25,9 @@ def prepare(clean: DataFrame, fraud_weight: float = 5.0) -> tuple[DataFrame, dic
     categories, and hour and weekday are added. Returns the rows, the
     scaling statistics and the category index.
     """
-    table = clicks.feature_table(clean)
+    # The feature table feeds two statistics passes, the encoding and the
+    # model rows: materialize it once in the shared checkpoint folder.
+    table = clicks.feature_table(clean).checkpoint()
     stats = clicks.scaling_stats(table).first().asDict()
     scaled = clicks.scale_features(table, stats)
     index = clicks.category_index(table)
@@ -35,7 +37,7 @@ def prepare(clean: DataFrame, fraud_weight: float = 5.0) -> tuple[DataFrame, dic
     for row in index.collect():
         by_feature.setdefault(row["feature"], {})[row["category"]] = row["category_index"]
     numeric = [F.coalesce(F.col(f"{c}_scaled"), F.lit(0.0)) for c in clicks.NUMERIC_FEATURES]
-    base = table.join(scaled.drop("split"), "event_id").join(clicks.balance_classes(clean).drop("is_fraud"),
+    base = table.join(scaled.drop("split"), "event_id").join(clicks.balance_classes(table).drop("is_fraud"),
                                                             "event_id")
     parts = [F.array(*numeric, F.col("hour_of_day").cast("double"), F.col("day_of_week").cast("double"))]
     for c in clicks.CATEGORICAL_FEATURES:

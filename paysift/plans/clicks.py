@@ -68,7 +68,8 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 CHRONOLOGICAL_SPLIT_SQL = (
     "WITH c AS (" + CLEAN_CLICKS_SQL + "), n AS (SELECT count(*) AS n FROM c), "
     "r AS (SELECT event_id, row_number() OVER (ORDER BY click_time, event_id) - 1 AS pos FROM c) "
-    "SELECT event_id, CASE WHEN pos < floor(0.7 * n) THEN 'train' WHEN pos < floor(0.7 * n) + floor(0.15 * n) "
+    "SELECT event_id, CASE WHEN pos < floor(CAST(0.7 AS DOUBLE) * n) THEN 'train' "
+    "WHEN pos < floor(CAST(0.7 AS DOUBLE) * n) + floor(CAST(0.15 AS DOUBLE) * n) "
     "THEN 'validation' ELSE 'test' END AS split FROM r, n")
 
 

@@ -107,3 +107,13 @@ def test_oversample_repeats_fraud_rows(spark, odd):
     fraud, other = clean.where("is_fraud = 1").count(), clean.where("is_fraud = 0").count()
     assert out.count() == 5 * fraud + other
     assert out.where("is_fraud = 1").groupBy("event_id").count().where("count <> 5").count() == 0
+
+
+def test_split_sizes_use_double_precision(spark):
+    import datetime as dt
+
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"e{i:03d}", base + dt.timedelta(minutes=7 * i)) for i in range(90)]
+    df = spark.createDataFrame(rows, "event_id string, click_time timestamp")
+    counts = {r[0]: r[1] for r in ops.chronological_split(df).groupBy("split").count().collect()}
+    assert counts == {"train": 62, "validation": 13, "test": 15}
