@@ -127,3 +127,17 @@ def click_fraud_training(spark: SparkSession, data_dir: str, path: str | None =
     auc = model.roc_auc(stored).first()["auc"]
     metrics.withColumn("auc", F.lit(auc).cast("double")).write.mode("overwrite").parquet(target + "/metrics")
     return stored
+
+
+ONE_HOT_FEATURES_SQL = (
+    "WITH c AS (" + CLEAN_CLICKS_SQL + "), s AS (" + CHRONOLOGICAL_SPLIT_SQL + "), "
+    "cs AS (SELECT c.*, s.split FROM c JOIN s ON c.event_id = s.event_id), "
+    "f AS (SELECT event_id, split, 'ad_group' AS feature, ad_group AS category FROM cs UNION ALL "
+    "SELECT event_id, split, 'keyword_type', keyword_type FROM cs UNION ALL "
+    "SELECT event_id, split, 'campaign_id', CAST(campaign_id AS VARCHAR) FROM cs), "
+    "t AS (SELECT feature, category, CAST(dense_rank() OVER (PARTITION BY feature ORDER BY category) - 1 "
+    "AS INTEGER) AS category_index FROM (SELECT DISTINCT feature, category FROM f WHERE split = 'train')), "
+    "n AS (SELECT feature, CAST(count(*) AS INTEGER) AS vector_size FROM t GROUP BY feature) "
+    "SELECT f.event_id, f.feature, f.category, t.category_index, CAST(coalesce(n.vector_size, 0) AS INTEGER) "
+    "AS vector_size FROM f LEFT JOIN t ON f.feature = t.feature AND f.category = t.category "
+    "LEFT JOIN n ON f.feature = n.feature")

@@ -115,6 +115,13 @@ STREAM_DEDUPE_MESSAGES_SQL = (
     "QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY \"timestamp\", \"partition\", \"offset\") = 1")
 
 STREAM_MERCHANT_COUNTS_SQL = (
-    "SELECT time_bucket(INTERVAL 10 MINUTE, \"timestamp\") AS window_start, "
-    "time_bucket(INTERVAL 10 MINUTE, \"timestamp\") + INTERVAL 10 MINUTE AS window_end, merchant_id, "
+    "SELECT time_bucket(INTERVAL 10 MINUTE, timezone('UTC', \"timestamp\")) AS window_start, "
+    "time_bucket(INTERVAL 10 MINUTE, timezone('UTC', \"timestamp\")) + INTERVAL 10 MINUTE AS window_end, merchant_id, "
     "count(*) AS message_count, sum(amount) AS amount_total FROM (" + _DECODED_SQL + ") GROUP BY 1, 2, 3")
+
+FRAUD_RATE_ALERTS_SQL = (
+    "SELECT time_bucket(INTERVAL 5 MINUTE, timezone('UTC', click_time)) AS window_start, "
+    "time_bucket(INTERVAL 5 MINUTE, timezone('UTC', click_time)) + INTERVAL 5 MINUTE AS window_end, "
+    "count(*) FILTER (WHERE is_fraud = 1) AS fraud_count, "
+    "count(*) FILTER (WHERE is_fraud = 1) / 300.0 AS fraud_per_second FROM ad_events GROUP BY 1, 2 "
+    "HAVING count(*) FILTER (WHERE is_fraud = 1) / 300.0 > 100")

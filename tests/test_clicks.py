@@ -15,6 +15,7 @@ CASES = [
     ("click_time_features", jobs.CLICK_TIME_FEATURES_SQL),
     ("chronological_split", jobs.CHRONOLOGICAL_SPLIT_SQL),
     ("balance_classes", jobs.BALANCE_CLASSES_SQL),
+    ("one_hot_features", jobs.ONE_HOT_FEATURES_SQL),
 ]
 
 

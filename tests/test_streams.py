@@ -119,6 +119,7 @@ SQL_CASES = [
     ("stream_decode_payments", stream_jobs.STREAM_DECODE_PAYMENTS_SQL),
     ("stream_dedupe_messages", stream_jobs.STREAM_DEDUPE_MESSAGES_SQL),
     ("stream_merchant_counts", stream_jobs.STREAM_MERCHANT_COUNTS_SQL),
+    ("fraud_rate_alerts", stream_jobs.FRAUD_RATE_ALERTS_SQL),
 ]
 
 
