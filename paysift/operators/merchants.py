@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.payments import current_versions
+from paysift.operators.sequences import neighbor_time
 from paysift.schemas import MERCHANT_COLUMNS
 
 
@@ -22,18 +23,23 @@ def upsert_merchants(merchants: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(latest)
 
 
-def merchant_history(merchants: DataFrame, updates: DataFrame) -> DataFrame:
+def merchant_history(merchants: DataFrame, updates: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
     """Type-2 history: one version per merchant row and distinct update time, half-open validity.
 
-    The base row is valid from the start (valid_from NULL); each distinct
-    updated_at opens a new version; valid_to is the next version's
-    valid_from and is_current marks the open version. A merchant's versions
-    are few (one per change), so a window per merchant stays small.
+    The base row is valid from the start (valid_from NULL) until the
+    merchant's first change; each distinct updated_at opens a new version,
+    valid until the next one; is_current marks the open version. The next
+    change time comes from bucketed neighbours and the first change from a
+    partial aggregate, so a merchant with a huge change feed is still spread
+    over many tasks.
     """
-    base = merchants.select(*MERCHANT_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"))
     changes = updates.select(*MERCHANT_COLUMNS, F.col("updated_at").alias("valid_from")).dropDuplicates(
         ["merchant_id", "valid_from"])
-    versions = base.unionByName(changes)
-    w = Window.partitionBy("merchant_id").orderBy(F.col("valid_from").asc_nulls_first())
-    with_end = versions.withColumn("valid_to", F.lead("valid_from").over(w))
-    return with_end.withColumn("is_current", F.col("valid_to").isNull())
+    versions = neighbor_time(changes, ["merchant_id"], "valid_from", [], "valid_to", previous=False,
+                             bucket_seconds=bucket_seconds)
+    first = changes.groupBy(F.col("merchant_id").alias("_m_id")).agg(F.min("valid_from").alias("_first"))
+    base = merchants.join(first, merchants["merchant_id"] == first["_m_id"], "left").select(
+        *[merchants[c] for c in MERCHANT_COLUMNS], F.lit(None).cast("timestamp").alias("valid_from"),
+        F.col("_first").alias("valid_to"))
+    history = base.unionByName(versions.select(*MERCHANT_COLUMNS, "valid_from", "valid_to"))
+    return history.withColumn("is_current", F.col("valid_to").isNull())
