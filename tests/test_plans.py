@@ -55,3 +55,27 @@ def test_catalog_join_is_broadcast(spark, sf001):
 def test_aggregates_are_partial_before_shuffle(spark, sf001):
     tree = plan_of(payments.user_totals(spark, sf001)).split("\n\n")[0]
     assert tree.count("HashAggregate") == 2
+
+
+def test_reads_of_one_day_touch_one_partition(spark, tiny):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from paysift.session import work_path
+
+    path = work_path(spark, "index_pruning")
+    payments.payment_index(spark, tiny, path=path)
+    one_day = spark.read.parquet(path).where(F.col("payment_date") == F.lit(dt.date(2026, 4, 1)))
+    plan = plan_of(one_day)
+    assert "PartitionFilters: [isnotnull(payment_date" in plan and "(payment_date" in plan
+
+
+def test_reads_of_one_merchant_touch_its_partitions(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from paysift.plans import tables
+
+    stored = tables.sink_partitioned(spark, tiny)
+    plan = plan_of(stored.where(F.col("merchant_id") == "M1000"))
+    assert "PartitionFilters" in plan and "merchant_id" in plan.split("PartitionFilters")[1].split("\n")[0]

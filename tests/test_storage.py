@@ -162,3 +162,17 @@ def test_conform_renames_casts_and_fills(spark):
     assert got.schema == target
     assert [tuple(r) for r in got.orderBy("id").collect()] == [(7, Decimal("12.50"), None),
                                                               (8, None, None)]
+
+
+def test_update_swaps_columns_from_old_values(spark, namespace):
+    name = f"{namespace}.swap"
+    sinks.create_table(spark.createDataFrame([(1, "a", "b"), (2, "c", None)], "id int, x string, y string"), name)
+    changes.update_rows(spark, name, "true", {"x": "y", "y": "x"})
+    assert _rows(spark.table(name)) == [(1, "b", "a"), (2, None, "c")]
+
+
+def test_overwrite_partitions_with_empty_input_changes_nothing(spark, namespace):
+    name = _partitioned(spark, namespace)
+    before = _rows(spark.table(name))
+    sinks.overwrite_partitions(spark, spark.createDataFrame([], SCHEMA), name)
+    assert _rows(spark.table(name)) == before
