@@ -100,10 +100,11 @@ def sliding_counts(events: DataFrame, group_col: str, ts_col: str, id_col: str,
     one = F.expr("INTERVAL 1 MICROSECOND")
     span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(window_seconds))
     base = events.select(group_col, ts_col, id_col, *([distinct_col] if distinct_col else []))
+    id_type = base.schema[id_col].dataType
 
     def change(t, d_count, d_distinct, frame):
         return frame.select(group_col, t.alias("_t"), F.lit(0).alias("_kind"), F.lit(d_count).alias("_dc"),
-                            F.lit(d_distinct).alias("_dd"), F.lit(None).cast("string").alias(id_col))
+                            F.lit(d_distinct).alias("_dd"), F.lit(None).cast(id_type).alias(id_col))
 
     parts = [change(F.col(ts_col), 1, 0, base), change(F.col(ts_col) + span + one, -1, 0, base)]
     if distinct_col is not None:
