@@ -20,11 +20,19 @@ from paysift.schemas import BROKER_RECORD, MESSAGE_COLUMNS
 
 def read_topic_stream(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
                       options: Mapping[str, str] | None = None) -> DataFrame:
-    """Streaming DataFrame of broker records from a topic source or a folder of records."""
+    """Streaming DataFrame of broker records from a topic source or a folder of records.
+
+    A Kafka topic is read from the earliest offsets on the first start, so no
+    record sent before the job started is skipped; afterwards the query's
+    checkpoint decides where it resumes.
+    """
     reader = spark.readStream.format(fmt)
-    if fmt != "kafka":
+    options = dict(options or {})
+    if fmt == "kafka":
+        options.setdefault("startingOffsets", "earliest")
+    else:
         reader = reader.schema(BROKER_RECORD)
-    for key, value in (options or {}).items():
+    for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path) if path else reader.load()
 
