@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from paysift.session import work_path
 from paysift.sources.sinks import dynamic_partition_overwrite
 
+# Emptied partitions dropped per catalog statement.
+_DROP_BATCH = 500
+
 
 def _expr(value: Column | str) -> Column:
     return F.expr(value) if isinstance(value, str) else value
@@ -83,9 +86,9 @@ def delete_rows(spark: SparkSession, name: str, condition: Column | str) -> None
     emptied = touched.join(staged.select(*parts).distinct(), on=parts, how="left_anti").collect()
     with dynamic_partition_overwrite(spark):
         staged.write.insertInto(name, overwrite=True)
-    for row in emptied:
-        spec = ", ".join(f"`{p}` = '{row[p]}'" for p in parts)
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+    specs = ["PARTITION (" + ", ".join(f"`{p}` = '{row[p]}'" for p in parts) + ")" for row in emptied]
+    for start in range(0, len(specs), _DROP_BATCH):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(specs[start:start + _DROP_BATCH]))
 
 
 def upsert_rows(spark: SparkSession, name: str, source: DataFrame, keys: list[str]) -> None:

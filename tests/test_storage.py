@@ -176,3 +176,11 @@ def test_overwrite_partitions_with_empty_input_changes_nothing(spark, namespace)
     before = _rows(spark.table(name))
     sinks.overwrite_partitions(spark, spark.createDataFrame([], SCHEMA), name)
     assert _rows(spark.table(name)) == before
+
+
+def test_delete_that_empties_several_partitions(spark, namespace):
+    name = _partitioned(spark, namespace)
+    changes.delete_rows(spark, name, "day IN ('2026-04-01', '2026-04-03')")
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    assert parts == ["day=2026-04-02"]
+    assert _rows(spark.table(name).select("id")) == [(3,)]
