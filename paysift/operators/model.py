@@ -50,11 +50,30 @@ def prepare(clean: DataFrame, fraud_weight: float = 5.0) -> tuple[DataFrame, dic
     return rows, stats, index
 
 
-def train(rows: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> LogisticRegressionModel:
-    """Weighted logistic regression fitted on training rows only; is_fraud is only the label."""
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=reg_param, maxIter=max_iter)
-    return lr.fit(rows.where(F.col("split") == "train"))
+def train(rows: DataFrame, reg_params: tuple[float, ...] = (0.0, 0.01, 0.1),
+          max_iter: int = 100) -> tuple[LogisticRegressionModel, float]:
+    """Weighted logistic regression fitted on training rows only; is_fraud is only the label.
+
+    One model is fitted per regularisation strength; the one with the best
+    ROC AUC on the validation rows is returned with its strength (the first
+    one when the validation part has a single class).
+    """
+    train_rows = rows.where(F.col("split") == "train")
+    valid_rows = rows.where(F.col("split") == "validation")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                              metricName="areaUnderROC")
+    classes = valid_rows.select("label").distinct().count()
+    best = None
+    for reg in reg_params:
+        lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                                regParam=reg, maxIter=max_iter)
+        fitted = lr.fit(train_rows)
+        if classes < 2:
+            return fitted, reg
+        auc = evaluator.evaluate(fitted.transform(valid_rows))
+        if best is None or auc > best[0]:
+            best = (auc, fitted, reg)
+    return best[1], best[2]
 
 
 def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

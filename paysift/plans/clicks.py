@@ -98,9 +98,10 @@ BALANCE_CLASSES_SQL = ("WITH c AS (" + CLEAN_CLICKS_SQL + ") SELECT event_id, is
 def _fit(spark: SparkSession, data_dir: str, path: str):
     rows, stats, index = model.prepare(_clean(spark, data_dir))
     rows = rows.checkpoint()
-    fitted = model.train(rows)
+    fitted, reg_param = model.train(rows)
     fitted.write().overwrite().save(path + "/model")
-    spark.createDataFrame([stats]).write.mode("overwrite").parquet(path + "/scaling")
+    spark.createDataFrame([{**stats, "reg_param": float(reg_param)}]).write.mode("overwrite").parquet(
+        path + "/scaling")
     index.write.mode("overwrite").parquet(path + "/categories")
     return fitted, rows
 
