@@ -287,3 +287,58 @@ def daily_fee_revenue(payments: DataFrame, methods: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payment_count"),
         F.sum("amount").cast("decimal(22,2)").alias("volume"),
         F.sum(fee).cast("decimal(22,2)").alias("fee_total"))
+
+
+def merchant_daily_settlement(payments: DataFrame, methods: DataFrame) -> DataFrame:
+    """Per merchant, UTC day and currency: completed and refunded amounts, catalog fees and the net.
+
+    Over current versions with a merchant; status normalized. Fees are
+    charged on completed payments at the catalog's fee_bps (half-up cents;
+    methods without a catalog row pay none). net_amount = completed -
+    refunded - fees. Groups without completed or refunded payments are left
+    out; currencies are kept apart.
+    """
+    from paysift.operators.joins import broadcast_if_small
+
+    current = current_versions(payments.select("transaction_id", "created_at", "merchant_id", "transaction_ts",
+                                               "status", "currency", "payment_method", "amount"))
+    status = rules.normalize_status("status")
+    kept = current.where(F.col("merchant_id").isNotNull() & status.isin("COMPLETED", "REFUNDED")).withColumn(
+        "_status", status)
+    catalog = broadcast_if_small(methods.select(F.col("payment_method").alias("_pm"), "fee_bps"))
+    joined = kept.join(catalog, kept["payment_method"] == catalog["_pm"], "left")
+    done = F.col("_status") == "COMPLETED"
+    fee = F.round(F.col("amount") * F.col("fee_bps").cast("decimal(10,0)") / F.lit(10000), 2)
+    daily = joined.groupBy("merchant_id", utc_date("transaction_ts").alias("metric_date"), "currency").agg(
+        F.sum(F.when(done, F.col("amount"))).alias("_completed"),
+        F.sum(F.when(~done, F.col("amount"))).alias("_refunded"),
+        F.sum(F.when(done, fee)).alias("_fees"))
+    zero = F.lit(0).cast("decimal(22,2)")
+    return daily.select(
+        "merchant_id", "metric_date", "currency",
+        F.coalesce(F.col("_completed").cast("decimal(22,2)"), zero).alias("completed_amount"),
+        F.coalesce(F.col("_refunded").cast("decimal(22,2)"), zero).alias("refunded_amount"),
+        F.coalesce(F.col("_fees").cast("decimal(22,2)"), zero).alias("fee_amount"),
+        (F.coalesce(F.col("_completed"), zero) - F.coalesce(F.col("_refunded"), zero)
+         - F.coalesce(F.col("_fees"), zero)).cast("decimal(22,2)").alias("net_amount"))
+
+
+def user_signup_conversion(payments: DataFrame, users: DataFrame, days: int = 30) -> DataFrame:
+    """Per sign-up month: users, users whose first completed payment came within ``days`` of sign-up, and the rate.
+
+    The first completed payment is the earliest UTC payment date among a
+    user's current payments with normalized status COMPLETED; a user
+    converts when it falls 0 to ``days`` days after created_at. Payments are
+    reduced to one row per user before meeting the user table.
+    """
+    current = current_versions(payments.select("transaction_id", "created_at", "user_id", "status",
+                                               "transaction_ts"))
+    done = current.where(F.col("user_id").isNotNull() & (rules.normalize_status("status") == "COMPLETED"))
+    first = done.groupBy(F.col("user_id").alias("_u")).agg(F.min(utc_date("transaction_ts")).alias("_first"))
+    joined = users.join(first, users["user_id"] == first["_u"], "left")
+    gap = F.datediff(F.col("_first"), F.col("created_at"))
+    converted = F.coalesce((gap >= 0) & (gap <= days), F.lit(False))
+    grouped = joined.groupBy(F.date_format("created_at", "yyyy-MM").alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(converted).alias("converted_users"))
+    return grouped.select("signup_month", "users", "converted_users",
+                          (F.col("converted_users") / F.col("users")).cast("double").alias("conversion_rate"))

@@ -672,3 +672,34 @@ DAILY_FEE_REVENUE_SQL = (
     "CAST(sum(round(c.amount * m.fee_bps * 0.0001, 2)) AS DECIMAL(22,2)) AS fee_total "
     "FROM (" + _CURRENT + ") c LEFT JOIN payment_methods m ON c.payment_method = m.payment_method "
     "WHERE " + _norm("c.status") + " = 'COMPLETED' GROUP BY 1, 2")
+
+
+def merchant_daily_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant, UTC day and currency: completed, refunded, fees and net payout."""
+    return summaries.merchant_daily_settlement(_payments(spark, data_dir), load(spark, data_dir, "payment_methods"))
+
+
+MERCHANT_DAILY_SETTLEMENT_SQL = (
+    "WITH c AS (SELECT *, " + _norm("status") + " AS s FROM (" + _CURRENT + ") WHERE merchant_id IS NOT NULL), "
+    "k AS (SELECT c.*, m.fee_bps FROM c LEFT JOIN payment_methods m ON c.payment_method = m.payment_method "
+    "WHERE c.s IN ('COMPLETED', 'REFUNDED')), g AS (SELECT merchant_id, "
+    + _UTC_DATE.format(c="transaction_ts") + " AS metric_date, currency, "
+    "sum(amount) FILTER (WHERE s = 'COMPLETED') AS cp, sum(amount) FILTER (WHERE s = 'REFUNDED') AS rf, "
+    "sum(round(amount * fee_bps * 0.0001, 2)) FILTER (WHERE s = 'COMPLETED') AS fe FROM k GROUP BY 1, 2, 3) "
+    "SELECT merchant_id, metric_date, currency, CAST(coalesce(cp, 0) AS DECIMAL(22,2)) AS completed_amount, "
+    "CAST(coalesce(rf, 0) AS DECIMAL(22,2)) AS refunded_amount, CAST(coalesce(fe, 0) AS DECIMAL(22,2)) AS fee_amount, "
+    "CAST(coalesce(cp, 0) - coalesce(rf, 0) - coalesce(fe, 0) AS DECIMAL(22,2)) AS net_amount FROM g")
+
+
+def user_signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sign-up month: users and the share whose first completed payment came within 30 days."""
+    return summaries.user_signup_conversion(_payments(spark, data_dir), load(spark, data_dir, "app_users"))
+
+
+USER_SIGNUP_CONVERSION_SQL = (
+    "WITH f AS (SELECT user_id, min(" + _UTC_DATE.format(c="transaction_ts") + ") AS first_day FROM ("
+    + _CURRENT + ") WHERE user_id IS NOT NULL AND " + _norm("status") + " = 'COMPLETED' GROUP BY user_id) "
+    "SELECT strftime(u.created_at, '%Y-%m') AS signup_month, count(*) AS users, "
+    "count(*) FILTER (WHERE f.first_day - u.created_at BETWEEN 0 AND 30) AS converted_users, "
+    "CAST(count(*) FILTER (WHERE f.first_day - u.created_at BETWEEN 0 AND 30) AS DOUBLE) / count(*) "
+    "AS conversion_rate FROM app_users u LEFT JOIN f ON u.user_id = f.user_id GROUP BY 1")

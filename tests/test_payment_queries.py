@@ -50,6 +50,8 @@ CASES = [
     ("lowercase_text", jobs.LOWERCASE_TEXT_SQL),
     ("merchant_fraud_exposure", jobs.MERCHANT_FRAUD_EXPOSURE_SQL),
     ("daily_fee_revenue", jobs.DAILY_FEE_REVENUE_SQL),
+    ("merchant_daily_settlement", jobs.MERCHANT_DAILY_SETTLEMENT_SQL),
+    ("user_signup_conversion", jobs.USER_SIGNUP_CONVERSION_SQL),
 ]
 
 
