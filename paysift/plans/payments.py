@@ -634,10 +634,11 @@ def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
     from paysift.schemas import PAYMENT_INDEX
     from paysift.session import work_path
 
+    from paysift.sources.sinks import write_partitioned
+
     index = ops.payment_index(_payments(spark, data_dir), load(spark, data_dir, "merchants"), as_of)
     target = path or work_path(spark, "payment_index")
-    (index.hint("rebalance", "payment_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("payment_date").parquet(target))
+    write_partitioned(index, target, ["payment_date"], dynamic=True)
     if table:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{target}'")
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

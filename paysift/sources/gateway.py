@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.schemas import GATEWAY_DROP
+from paysift.sources.sinks import write_partitioned
 from paysift.functions.timeparse import (
     parse_amount_text, parse_event_time, parse_plain_amount, parse_strict_event_time,
 )
@@ -130,7 +131,7 @@ def ingest_gateway_drops(drops: DataFrame, as_of: dt.datetime, raw_table_path: s
     quarantine = quarantined_lines(typed)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     rows = readable_lines(typed)
-    rows.write.mode("overwrite").partitionBy("drop_date").parquet(raw_table_path)
+    write_partitioned(rows, raw_table_path, ["drop_date"])
     spark = drops.sparkSession
     stored = spark.read.schema(rows.schema).parquet(raw_table_path).select(*rows.columns)
     return stored, spark.read.schema(quarantine.schema).parquet(quarantine_path)
