@@ -306,7 +306,7 @@ def dataset_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEF
                     metrics_path: str | None = None) -> DataFrame:
     """One metrics record each for payments, merchants and app_users, appended to a metrics table.
 
-    Returns this run's records, read back from the metrics table.
+    Returns this run's three records; earlier runs' records stay in the table.
     """
     from paysift.session import work_path
 
@@ -314,8 +314,7 @@ def dataset_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEF
     records = summaries.dataset_metrics(tables, as_of, {"payments": "amount"})
     target = metrics_path or work_path(spark, "metrics")
     records.write.mode("append").parquet(target)
-    stored = spark.read.schema(records.schema).parquet(target)
-    return stored.where(F.col("processingTimestamp") == F.lit(as_of).cast("timestamp"))
+    return records
 
 
 DATASET_METRICS_SQL = (

@@ -54,3 +54,30 @@ def test_drop_declined_switch(spark):
                                "transaction_id string, status string")
     assert sorted(r[0] for r in ops.drop_declined(df).collect()) == ["b", "c", "d"]
     assert ops.drop_declined(df, enabled=False).count() == 4
+
+
+def test_metrics_runs_append_and_return_their_own_records(spark, tiny):
+    from paysift.plans.payments import dataset_metrics
+
+    path = work_path(spark, "metrics_table")
+    first = dataset_metrics(spark, tiny, metrics_path=path)
+    second = dataset_metrics(spark, tiny, metrics_path=path)
+    assert first.count() == second.count() == 3
+    assert spark.read.parquet(path).count() == 6
+
+
+def test_stamps_share_one_value_per_run(spark, tiny):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from paysift.plans.payments import stamp_ingested_at, stamp_processing_date
+
+    stamped = stamp_ingested_at(spark, tiny)
+    assert stamped.select("ingested_at").distinct().count() == 1
+    fixed = stamp_ingested_at(spark, tiny, as_of=dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc))
+    assert fixed.select(F.date_format("ingested_at", "yyyy-MM-dd")).distinct().collect()[0][0] == "2026-06-01"
+    dated = stamp_processing_date(spark, tiny, run_date=dt.date(2026, 6, 1))
+    assert [r[0] for r in dated.select("processing_date").distinct().collect()] == ["2026-06-01"]
+    today = stamp_processing_date(spark, tiny).select("processing_date").distinct().collect()
+    assert len(today) == 1 and today[0][0] == dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
