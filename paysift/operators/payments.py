@@ -136,17 +136,18 @@ def with_rules(payments: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def payment_index(payments: DataFrame, merchants: DataFrame, as_of: dt.datetime,
-                  keep_inactive: bool = False) -> DataFrame:
+                  keep_inactive: bool = False, filter_declined: bool = True) -> DataFrame:
     """The enriched payment index over current payment versions.
 
-    Status is normalized, normalized DECLINED rows are removed and, unless
-    ``keep_inactive``, only payments at merchants with status exactly ACTIVE
-    stay. Adds merchant fields, the combined risk level and a map of derived
+    Status is normalized; with ``filter_declined`` normalized DECLINED rows
+    are removed, and unless ``keep_inactive`` only payments at merchants with
+    status exactly ACTIVE stay (kept ones carry their active flag). Adds
+    merchant fields, the combined risk level and a map of derived
     attributes; ``index_created_at`` is ``as_of``.
     """
     current = current_versions(payments.select(*PAYMENT_COLUMNS))
     current = current.withColumn("status", rules.normalize_status("status"))
-    current = current.where(~F.col("status").eqNullSafe("DECLINED"))
+    current = drop_declined(current, filter_declined)
     dim = _merchant_lookup(merchants, [
         F.col("merchant_name"), F.col("status").alias("_m_status"), F.col("risk_score").alias("_m_risk"),
         F.col("country_code").alias("_m_country"), F.col("industry").alias("_m_industry")])

@@ -623,7 +623,8 @@ LOWERCASE_TEXT_SQL = ("SELECT merchant_id, merchant_name, lower(replace(merchant
 
 
 def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                  path: str | None = None, table: str | None = None) -> DataFrame:
+                  path: str | None = None, table: str | None = None, keep_inactive: bool = False,
+                  filter_declined: bool = True) -> DataFrame:
     """Build the enriched payment index and store it partitioned by UTC payment date.
 
     Each date partition is replaced as a whole (dynamic partition
@@ -635,7 +636,8 @@ def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
 
     from paysift.sources.sinks import write_partitioned
 
-    index = ops.payment_index(_payments(spark, data_dir), load(spark, data_dir, "merchants"), as_of)
+    index = ops.payment_index(_payments(spark, data_dir), load(spark, data_dir, "merchants"), as_of,
+                              keep_inactive=keep_inactive, filter_declined=filter_declined)
     target = path or work_path(spark, "payment_index")
     write_partitioned(index, target, ["payment_date"], dynamic=True)
     if table:

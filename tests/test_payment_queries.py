@@ -88,3 +88,18 @@ def test_utc_days_do_not_depend_on_session_zone(spark, sf001, name):
         assert_same(df, duck(sf001), getattr(jobs, name.upper() + "_SQL"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_payment_index_switches(spark, odd):
+    import os
+
+    from pyspark.sql import functions as F
+
+    current = spark.read.parquet(os.path.join(odd, "payments.parquet")).select("transaction_id").distinct().count()
+    everything = jobs.payment_index(spark, odd, keep_inactive=True, filter_declined=False)
+    assert everything.count() == current
+    assert everything.where(~F.col("merchant_active_flag")).count() > 0
+    default = jobs.payment_index(spark, odd)
+    assert default.where(F.col("status") == "DECLINED").count() == 0
+    assert default.where(~F.col("merchant_active_flag")).count() == 0
+    assert everything.where(F.col("status") == "DECLINED").count() > 0
