@@ -118,3 +118,20 @@ def test_split_sizes_use_double_precision(spark):
     df = spark.createDataFrame(rows, "event_id string, click_time timestamp")
     counts = {r[0]: r[1] for r in ops.chronological_split(df).groupBy("split").count().collect()}
     assert counts == {"train": 62, "validation": 13, "test": 15}
+
+
+def test_training_stores_model_preparation_and_metrics(spark, sf001):
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    from paysift.session import work_path
+
+    path = work_path(spark, "fraud_job")
+    jobs.click_fraud_training(spark, sf001, path=path)
+    fitted = LogisticRegressionModel.load(path + "/model")
+    assert fitted.numFeatures > 5
+    metrics = spark.read.parquet(path + "/metrics").first().asDict()
+    assert {"tp", "fp", "tn", "fn", "precision", "recall", "f1", "auc"} <= set(metrics)
+    assert metrics["auc"] >= 0.6
+    scaling = spark.read.parquet(path + "/scaling").first().asDict()
+    assert {"click_cost_mean", "click_cost_sd", "reg_param"} <= set(scaling)
+    assert spark.read.parquet(path + "/categories").select("feature").distinct().count() == 3
