@@ -1,0 +1,19 @@
+"""Intermediate tables kept in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from paysift.session import work_path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Later steps then reread the files instead of repeating the work, also
+    after an executor is lost. The files stay until the cluster's own clean-up
+    of the checkpoint folder.
+    """
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
