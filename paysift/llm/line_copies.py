@@ -47,12 +47,12 @@ def repeated_units(docs: DataFrame, separator: str = "\n", least_words: int = LE
     """Per document with later copies of units: ``doc_id`` and their ordered spans, ``removed``.
 
     The document with the smallest id keeps a unit, at its first place there. Groups are
-    summed up to their first member before the shuffle, so a line that most documents
-    share is no burden to one task.
+    summed up to their first member before the shuffle, and the first members are stored,
+    so that the join with all copies of a line that most documents share can be split.
     """
     units = stored(text_units(docs, separator, least_words), "text-units")
-    first = (units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
-             .filter("copies > 1").select("digest", "first"))
+    first = stored(units.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
+                   .filter("copies > 1").select("digest", "first"), "first-copies")
     return (units.join(first, "digest").filter("NOT (doc_id <=> first.doc_id AND start = first.start)")
             .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed")))
 
