@@ -20,6 +20,7 @@ MESSAGE_FIELDS = [
 ]
 
 _WHOLE_OBJECT = r"\A\s*\{[\s\S]*\}\s*\z"
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def encode_message(prefix: str = "") -> Column:
@@ -41,6 +42,11 @@ def decode_message(value: Column | str) -> Column:
     struct of eight NULLs.
     """
     text = (F.col(value) if isinstance(value, str) else value).cast("string")
-    parsed = F.from_json(text, MESSAGE)
+    parsed = F.from_json(text, MESSAGE, _STRICT)
     empty = F.from_json(F.lit(None).cast("string"), MESSAGE)
-    return F.when(text.rlike(_WHOLE_OBJECT), parsed).otherwise(empty)
+    # The parser stops after the first object. Only a single whole one is both
+    # the one element of an array and the value of a key.
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    in_object = F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), "m string", _STRICT)
+    whole = text.rlike(_WHOLE_OBJECT) & (F.size(in_array) == 1) & in_object["m"].isNotNull()
+    return F.when(whole, parsed).otherwise(empty)

@@ -85,13 +85,14 @@ def risk_score(amount: Column | str, merchant_risk: Column | str,
             .otherwise(score).cast("decimal(14,2)"))
 
 
-def fraud_flag(score: Column | str, status: Column | str, reason_code: Column | str) -> Column:
-    """Likely fraud: score above 8.0, or FAILED/DECLINED for lack of funds or an expired card.
+def fraud_flag(score: Column | str, status: Column | str, reason_code: Column | str,
+               threshold: str | Column = FRAUD_RISK_THRESHOLD) -> Column:
+    """Likely fraud: score above ``threshold``, or FAILED/DECLINED for lack of funds or an expired card.
 
     ``status`` must already be normalized. NULL score or status gives false.
     """
     score, status, reason = _col(score), _col(status), _col(reason_code)
-    hit = ((score > F.lit(FRAUD_RISK_THRESHOLD).cast("decimal(2,1)"))
+    hit = ((score > F.lit(threshold).cast("decimal(6,2)"))
            | (status.isin(*FRAUD_STATUSES) & reason.isin(*FRAUD_REASONS)))
     return F.when(score.isNull() | status.isNull(), F.lit(False)).otherwise(F.coalesce(hit, F.lit(False)))
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.calendar import utc_day_of_week, utc_hour
-from paysift.operators.joins import broadcast_if_small
 from paysift.operators.sequences import neighbor_time, row_index, sliding_counts
 from paysift.schemas import AD_EVENT_COLUMNS
 
@@ -76,10 +75,9 @@ def feature_table(clean: DataFrame) -> DataFrame:
     """Clean clicks with split, numeric and time features, one row per event_id."""
     freq = click_frequency(clean).select("event_id", "clicks_last_hour")
     gap = click_gap(clean).select("event_id", "gap_seconds")
-    times = click_time_features(clean)
     split = chronological_split(clean)
     return (clean.join(split, "event_id").join(freq, "event_id").join(gap, "event_id")
-            .join(times, "event_id"))
+            .withColumns({"hour_of_day": utc_hour("click_time"), "day_of_week": utc_day_of_week("click_time")}))
 
 
 def scaling_stats(features: DataFrame, columns: list[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -91,14 +89,20 @@ def scaling_stats(features: DataFrame, columns: list[str] = NUMERIC_FEATURES) ->
     return train.agg(*aggs)
 
 
-def scale_features(features: DataFrame, stats_row: dict, columns: list[str] = NUMERIC_FEATURES) -> DataFrame:
+def scaled_columns(stats_row: dict, columns: list[str] = NUMERIC_FEATURES) -> list[F.Column]:
     """(value - mean) / sd with training statistics; value - mean when sd is 0; NULL stays NULL."""
     out = []
     for c in columns:
         mean, sd = stats_row[f"{c}_mean"], stats_row[f"{c}_sd"]
         centred = F.col(c).cast("double") - F.lit(mean)
-        out.append((centred / F.lit(sd) if sd else centred).alias(f"{c}_scaled"))
-    return features.select("event_id", "split", *out)
+        out.append(centred / F.lit(sd) if sd else centred)
+    return out
+
+
+def scale_features(features: DataFrame, stats_row: dict, columns: list[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Every numeric feature scaled, see ``scaled_columns``."""
+    scaled = [value.alias(f"{c}_scaled") for c, value in zip(columns, scaled_columns(stats_row, columns))]
+    return features.select("event_id", "split", *scaled)
 
 
 def category_index(features: DataFrame, columns: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
@@ -126,19 +130,23 @@ def one_hot_features(features: DataFrame, index: DataFrame,
         part = features.select("event_id", F.lit(c).alias("feature"), F.col(c).cast("string").alias("category"))
         stacked = part if stacked is None else stacked.unionByName(part)
     sizes = index.select(F.col("feature").alias("_f"), F.col("vector_size").alias("_size")).distinct()
-    lookup = broadcast_if_small(index.select(F.col("feature").alias("_f2"), F.col("category").alias("_c"),
-                                             "category_index"))
+    lookup = index.select(F.col("feature").alias("_f2"), F.col("category").alias("_c"),
+                                             "category_index")
     joined = stacked.join(lookup, (stacked["feature"] == lookup["_f2"]) & (stacked["category"] == lookup["_c"]),
                           "left")
-    joined = joined.join(broadcast_if_small(sizes), joined["feature"] == sizes["_f"], "left")
+    joined = joined.join(sizes, joined["feature"] == sizes["_f"], "left")
     return joined.select("event_id", "feature", "category", "category_index",
                          F.coalesce(F.col("_size"), F.lit(0)).cast("int").alias("vector_size"))
 
 
+def class_weight(fraud_weight: float = 5.0) -> F.Column:
+    """``fraud_weight`` for fraud, 1.0 otherwise."""
+    return F.when(F.col("is_fraud") == 1, F.lit(float(fraud_weight))).otherwise(F.lit(1.0))
+
+
 def balance_classes(clean: DataFrame, fraud_weight: float = 5.0) -> DataFrame:
     """Training weight per click: ``fraud_weight`` for fraud, 1.0 otherwise."""
-    return clean.select("event_id", "is_fraud", F.when(F.col("is_fraud") == 1, F.lit(float(fraud_weight)))
-                        .otherwise(F.lit(1.0)).alias("weight"))
+    return clean.select("event_id", "is_fraud", class_weight(fraud_weight).alias("weight"))
 
 
 def oversample_fraud(clean: DataFrame, factor: int = 5) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import clicks
+from paysift.session import checkpointed
 
 
 def _indicator_array(column: str, categories: dict[str, int], size: int) -> F.Column:
@@ -27,25 +28,22 @@ def prepare(clean: DataFrame, fraud_weight: float = 5.0) -> tuple[DataFrame, dic
     """
     # The feature table feeds two statistics passes, the encoding and the
     # model rows: materialize it once in the shared checkpoint folder.
-    table = clicks.feature_table(clean).checkpoint()
+    table = checkpointed(clicks.feature_table(clean))
     stats = clicks.scaling_stats(table).first().asDict()
-    scaled = clicks.scale_features(table, stats)
     index = clicks.category_index(table)
     # The training categories are few (one per ad group, keyword type and
     # campaign), so their list is small enough to turn into expressions.
     by_feature: dict[str, dict[str, int]] = {}
     for row in index.collect():
         by_feature.setdefault(row["feature"], {})[row["category"]] = row["category_index"]
-    numeric = [F.coalesce(F.col(f"{c}_scaled"), F.lit(0.0)) for c in clicks.NUMERIC_FEATURES]
-    base = table.join(scaled.drop("split"), "event_id").join(clicks.balance_classes(table).drop("is_fraud"),
-                                                            "event_id")
+    numeric = [F.coalesce(c, F.lit(0.0)) for c in clicks.scaled_columns(stats)]
     parts = [F.array(*numeric, F.col("hour_of_day").cast("double"), F.col("day_of_week").cast("double"))]
     for c in clicks.CATEGORICAL_FEATURES:
         cats = by_feature.get(c, {})
         if cats:
             parts.append(_indicator_array(c, cats, len(cats)))
     features = array_to_vector(F.concat(*parts)).alias("features")
-    rows = base.select("event_id", "split", "is_fraud", "weight",
+    rows = table.select("event_id", "split", "is_fraud", clicks.class_weight(fraud_weight).alias("weight"),
                        F.col("is_fraud").cast("double").alias("label"), features)
     return rows, stats, index
 

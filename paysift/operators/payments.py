@@ -106,13 +106,10 @@ def join_users(payments: DataFrame, users: DataFrame) -> DataFrame:
 def convert_currency(payments: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Add usd_rate of the payment's currency on its UTC day and amount_usd (half-up cents).
 
-    Only that day's rate is used; no rate leaves both NULL. The rate table
-    is bounded by currencies times days, so it is broadcast after a size check.
+    Only that day's rate is used; no rate leaves both NULL.
     """
-    from paysift.operators.joins import broadcast_if_small
-
-    rates = broadcast_if_small(fx_rates.select(
-        F.col("currency").alias("_fx_currency"), F.col("rate_date").alias("_fx_date"), "usd_rate"))
+    rates = fx_rates.select(
+        F.col("currency").alias("_fx_currency"), F.col("rate_date").alias("_fx_date"), "usd_rate")
     day = utc_date(payments["transaction_ts"])
     joined = payments.join(rates, (payments["currency"] == rates["_fx_currency"]) & (day == rates["_fx_date"]), "left")
     return joined.withColumn(

@@ -53,14 +53,15 @@ def quality_report(payments: DataFrame, merchants: DataFrame, users: DataFrame)
 
     Identical rows are first collapsed into one row with a copy count (a
     partial aggregate, so re-sent copies merge before the shuffle); orphan
-    keys come from left joins of those rows to the distinct dimension keys,
+    keys come from left joins of those rows to the unique dimension keys, which
+    Spark can split where one merchant or user is hot,
     and a single global aggregate weights every check by the copy count.
     """
     norm = F.upper(rules.strip_controls("status"))
     norm = F.when(norm == "COMPLETE", F.lit("COMPLETED")).otherwise(norm)
     copies = payments.groupBy(*payments.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    m_keys = merchants.select(F.col("merchant_id").alias("_m_id")).distinct()
-    u_keys = users.select(F.col("user_id").alias("_u_id")).distinct()
+    m_keys = merchants.select(F.col("merchant_id").alias("_m_id"))
+    u_keys = users.select(F.col("user_id").alias("_u_id"))
     p = copies.join(m_keys, copies["merchant_id"] == m_keys["_m_id"], "left")
     p = p.join(u_keys, p["user_id"] == u_keys["_u_id"], "left")
 
@@ -120,7 +121,8 @@ def user_totals(payments: DataFrame) -> DataFrame:
 def distinct_users(payments: DataFrame) -> DataFrame:
     """Distinct user ids, counting NULL (guests) as one more when present."""
     return payments.agg(
-        (F.count_distinct("user_id") + F.max(F.col("user_id").isNull().cast("int"))).cast("long")
+        (F.count_distinct("user_id") + F.coalesce(F.max(F.col("user_id").isNull().cast("int")), F.lit(0)))
+        .cast("long")
         .alias("distinct_users"))
 
 
@@ -259,9 +261,10 @@ def merchant_fraud_exposure(screened: DataFrame) -> DataFrame:
     """Per merchant: screened current payments, flagged ones, their amount and share.
 
     ``screened`` holds one row per current payment with merchant_id, amount
-    and fraud_flag. NULL merchant_id forms its own group.
+    and fraud_flag. NULL merchant_id forms its own group. Rebalancing between
+    the merchant join and the grouping lets Spark split a hot merchant in the join.
     """
-    return screened.groupBy("merchant_id").agg(
+    return screened.select("merchant_id", "amount", "fraud_flag").hint("rebalance").groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("screened_count"),
         F.count_if(F.col("fraud_flag")).alias("flagged_count"),
         F.sum(F.when(F.col("fraud_flag"), F.col("amount"))).cast("decimal(22,2)").alias("flagged_amount"),
@@ -272,15 +275,12 @@ def daily_fee_revenue(payments: DataFrame, methods: DataFrame) -> DataFrame:
     """Per UTC day and payment method: completed current payments, volume and fees.
 
     Fees are amount x fee_bps / 10000 rounded half-up to cents per payment;
-    methods missing from the catalog (or NULL) keep a NULL fee. The catalog
-    is small and broadcast after a size check.
+    methods missing from the catalog (or NULL) keep a NULL fee.
     """
-    from paysift.operators.joins import broadcast_if_small
-
     current = current_versions(payments.select("transaction_id", "created_at", "transaction_ts", "status",
                                                "payment_method", "amount"))
     done = current.where(rules.normalize_status("status") == "COMPLETED")
-    catalog = broadcast_if_small(methods.select(F.col("payment_method").alias("_pm"), "fee_bps"))
+    catalog = methods.select(F.col("payment_method").alias("_pm"), "fee_bps")
     joined = done.join(catalog, done["payment_method"] == catalog["_pm"], "left")
     fee = F.round(F.col("amount") * F.col("fee_bps").cast("decimal(10,0)") / F.lit(10000), 2)
     return joined.groupBy(utc_date("transaction_ts").alias("metric_date"), "payment_method").agg(
@@ -295,17 +295,15 @@ def merchant_daily_settlement(payments: DataFrame, methods: DataFrame) -> DataFr
     Over current versions with a merchant; status normalized. Fees are
     charged on completed payments at the catalog's fee_bps (half-up cents;
     methods without a catalog row pay none). net_amount = completed -
-    refunded - fees. Groups without completed or refunded payments are left
+    fees: a refunded payment is no longer among the completed ones. Groups without completed or refunded payments are left
     out; currencies are kept apart.
     """
-    from paysift.operators.joins import broadcast_if_small
-
     current = current_versions(payments.select("transaction_id", "created_at", "merchant_id", "transaction_ts",
                                                "status", "currency", "payment_method", "amount"))
     status = rules.normalize_status("status")
     kept = current.where(F.col("merchant_id").isNotNull() & status.isin("COMPLETED", "REFUNDED")).withColumn(
         "_status", status)
-    catalog = broadcast_if_small(methods.select(F.col("payment_method").alias("_pm"), "fee_bps"))
+    catalog = methods.select(F.col("payment_method").alias("_pm"), "fee_bps")
     joined = kept.join(catalog, kept["payment_method"] == catalog["_pm"], "left")
     done = F.col("_status") == "COMPLETED"
     fee = F.round(F.col("amount") * F.col("fee_bps").cast("decimal(10,0)") / F.lit(10000), 2)
@@ -319,8 +317,7 @@ def merchant_daily_settlement(payments: DataFrame, methods: DataFrame) -> DataFr
         F.coalesce(F.col("_completed").cast("decimal(22,2)"), zero).alias("completed_amount"),
         F.coalesce(F.col("_refunded").cast("decimal(22,2)"), zero).alias("refunded_amount"),
         F.coalesce(F.col("_fees").cast("decimal(22,2)"), zero).alias("fee_amount"),
-        (F.coalesce(F.col("_completed"), zero) - F.coalesce(F.col("_refunded"), zero)
-         - F.coalesce(F.col("_fees"), zero)).cast("decimal(22,2)").alias("net_amount"))
+        (F.coalesce(F.col("_completed"), zero) - F.coalesce(F.col("_fees"), zero)).cast("decimal(22,2)").alias("net_amount"))
 
 
 def user_signup_conversion(payments: DataFrame, users: DataFrame, days: int = 30) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import clicks, model
-from paysift.session import work_path
+from paysift.session import checkpointed, work_path
 from paysift.sources.tables import load
 
 
@@ -75,14 +75,14 @@ CHRONOLOGICAL_SPLIT_SQL = (
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric click features standardized with training statistics."""
-    table = clicks.feature_table(_clean(spark, data_dir))
+    table = checkpointed(clicks.feature_table(_clean(spark, data_dir)))
     return clicks.scale_features(table, clicks.scaling_stats(table).first().asDict())
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical click features indexed by the training categories."""
     clean = _clean(spark, data_dir)
-    with_split = clean.join(clicks.chronological_split(clean), "event_id")
+    with_split = checkpointed(clean.join(clicks.chronological_split(clean), "event_id"))
     return clicks.one_hot_features(with_split, clicks.category_index(with_split))
 
 
@@ -97,7 +97,7 @@ BALANCE_CLASSES_SQL = ("WITH c AS (" + CLEAN_CLICKS_SQL + ") SELECT event_id, is
 
 def _fit(spark: SparkSession, data_dir: str, path: str):
     rows, stats, index = model.prepare(_clean(spark, data_dir))
-    rows = rows.checkpoint()
+    rows = checkpointed(rows)
     fitted, reg_param = model.train(rows)
     fitted.write().overwrite().save(path + "/model")
     spark.createDataFrame([{**stats, "reg_param": float(reg_param)}]).write.mode("overwrite").parquet(

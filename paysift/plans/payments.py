@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from paysift.functions import rules
 from paysift.operators import payments as ops
@@ -126,14 +127,11 @@ SQL_OVER_VIEW_SQL = "SELECT payment_method, count(*) AS n FROM payments GROUP BY
 def join_method_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left-join payments to the payment-method catalog; count joined and matched rows.
 
-    The catalog is broadcast after its size is checked, so the payments
-    side is never shuffled.
+    Spark broadcasts the catalog while its size allows.
     """
-    from paysift.operators.joins import broadcast_if_small
-
     payments = _payments(spark, data_dir).select("payment_method")
-    catalog = broadcast_if_small(load(spark, data_dir, "payment_methods").select(
-        F.col("payment_method").alias("_pm"), F.lit(True).alias("_matched")))
+    catalog = load(spark, data_dir, "payment_methods").select(
+        F.col("payment_method").alias("_pm"), F.lit(True).alias("_matched"))
     joined = payments.join(catalog, payments["payment_method"] == catalog["_pm"], "left")
     return joined.agg(F.count(F.lit(1)).alias("joined_rows"),
                       F.count_if(F.col("_matched").isNotNull()).alias("matched_rows"))
@@ -260,18 +258,14 @@ LATEST_PAYMENT_STATE_SQL = _CURRENT
 def daily_metrics(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Count and total per UTC day, normalized status and currency, over current versions.
 
-    Stored as a table partitioned by metric_date (each day's partition is
-    replaced as a whole, so reruns are idempotent) and read back.
+    Stored as a table partitioned by metric_date, replaced as a whole, and read back.
     """
     from paysift.session import work_path
+    from paysift.sources.sinks import write_partitioned
 
     metrics = summaries.daily_metrics(_payments(spark, data_dir))
     target = path or work_path(spark, "daily_metrics")
-    # The metrics are small (days x statuses x currencies): spread the dates
-    # over the available cores so each task writes a few date folders.
-    parallelism = spark.sparkContext.defaultParallelism
-    (metrics.repartition(parallelism, "metric_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("metric_date").parquet(target))
+    write_partitioned(metrics, target, ["metric_date"])
     return spark.read.schema(metrics.schema).parquet(target).select(*metrics.columns)
 
 
@@ -627,9 +621,9 @@ def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
                   filter_declined: bool = True) -> DataFrame:
     """Build the enriched payment index and store it partitioned by UTC payment date.
 
-    Each date partition is replaced as a whole (dynamic partition
-    overwrite), so a rerun with the same ``as_of`` leaves the stored index
-    unchanged. With ``table`` the folder is also registered in the catalog.
+    The stored index is replaced as a whole, so no entry of an earlier build
+    stays behind. With ``table`` the folder is also registered in the catalog,
+    with the partitions it has now.
     """
     from paysift.schemas import PAYMENT_INDEX
     from paysift.session import work_path
@@ -639,11 +633,12 @@ def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
     index = ops.payment_index(_payments(spark, data_dir), load(spark, data_dir, "merchants"), as_of,
                               keep_inactive=keep_inactive, filter_declined=filter_declined)
     target = path or work_path(spark, "payment_index")
-    write_partitioned(index, target, ["payment_date"], dynamic=True)
+    write_partitioned(index, target, ["payment_date"])
     if table:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{target}'")
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    stored = spark.read.schema(PAYMENT_INDEX.add("payment_date", "date")).parquet(target)
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    schema = StructType([*PAYMENT_INDEX.fields, StructField("payment_date", DateType())])
+    stored = spark.read.schema(schema).parquet(target)
     return stored.drop("payment_date")
 
 
@@ -690,7 +685,7 @@ MERCHANT_DAILY_SETTLEMENT_SQL = (
     "sum(round(amount * fee_bps * 0.0001, 2)) FILTER (WHERE s = 'COMPLETED') AS fe FROM k GROUP BY 1, 2, 3) "
     "SELECT merchant_id, metric_date, currency, CAST(coalesce(cp, 0) AS DECIMAL(22,2)) AS completed_amount, "
     "CAST(coalesce(rf, 0) AS DECIMAL(22,2)) AS refunded_amount, CAST(coalesce(fe, 0) AS DECIMAL(22,2)) AS fee_amount, "
-    "CAST(coalesce(cp, 0) - coalesce(rf, 0) - coalesce(fe, 0) AS DECIMAL(22,2)) AS net_amount FROM g")
+    "CAST(coalesce(cp, 0) - coalesce(fe, 0) AS DECIMAL(22,2)) AS net_amount FROM g")
 
 
 def user_signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,25 +8,31 @@ a new location under the shared folder, and returns the stored result.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.schemas import AD_EVENTS
-from paysift.session import work_path
+from paysift.session import table_path, work_path
 from paysift.sources.tables import load
 from paysift.streaming import jobs, topics
 
 
+def _as_stream(path: str) -> str:
+    """``path`` as a pattern: a stream then takes one file as well as a folder of files."""
+    return re.sub(r"(\w)$", r"[\1]", path)
+
+
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded payment topic in ``data_dir`` as a stream of broker records."""
-    return topics.read_topic_stream(spark, fmt="parquet", path=data_dir,
-                                    options={"pathGlobFilter": "payment_messages.parquet"})
+    return topics.read_topic_stream(spark, fmt="parquet",
+                                    path=_as_stream(table_path(data_dir, "payment_messages")))
 
 
 def click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click log in ``data_dir`` as a stream."""
-    return (spark.readStream.schema(AD_EVENTS).option("pathGlobFilter", "ad_events.parquet")
-            .parquet(data_dir))
+    return spark.readStream.schema(AD_EVENTS).parquet(_as_stream(table_path(data_dir, "ad_events")))
 
 
 def stream_ingest_payments(spark: SparkSession, data_dir: str, table_path: str | None = None,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: UTC day boundaries, adaptive execution
 # (runtime broadcast of small join sides, skew-join splitting, partition
@@ -54,6 +54,14 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that later uses do not repeat it."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the shared folder for one job run."""
     return f"{shared_dir(spark)}/paysift/{label}-{uuid.uuid4().hex[:12]}"

@@ -5,11 +5,14 @@ Tables in a transactional format support ``UPDATE``, ``DELETE`` and
 the new rows are computed from the old ones, written to a staging folder,
 and then replace the table (only the touched partitions for a partitioned
 table). The staging step is what allows a table to be rewritten from its
-own rows. The rewrite is not atomic and assumes a single writer.
+own rows. The rewrite is not atomic and assumes a single writer. Staged
+rows stay in the shared folder under ``paysift/staging-*``; whoever runs the
+cluster sets when those folders expire.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,10 +33,20 @@ def _partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
-def _replace_rows(spark: SparkSession, name: str, rows: DataFrame, whole_table: bool) -> None:
+def _literal(value: object) -> str:
+    """A partition value in SQL."""
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def stored_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder, safe from later changes of the table they come from."""
     staging = work_path(spark, "staging")
     rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).select(*spark.table(name).columns)
+    return spark.read.schema(rows.schema).parquet(staging)
+
+
+def _replace_rows(spark: SparkSession, name: str, rows: DataFrame, whole_table: bool) -> None:
+    staged = stored_rows(spark, rows).select(*spark.table(name).columns)
     if whole_table:
         staged.write.insertInto(name, overwrite=True)
     else:
@@ -41,6 +54,20 @@ def _replace_rows(spark: SparkSession, name: str, rows: DataFrame, whole_table:
             staged.write.insertInto(name, overwrite=True)
 
 
+def _replace_emptied(spark: SparkSession, name: str, kept: DataFrame, touched: DataFrame, parts: list[str]) -> None:
+    """Replace the ``touched`` partitions by ``kept``; those that get no rows are dropped."""
+    staged = stored_rows(spark, kept).select(*spark.table(name).columns)
+    filled = staged.select(*parts).distinct()
+    emptied = touched.join(filled, on=[touched[p].eqNullSafe(filled[p]) for p in parts], how="left_anti")
+    emptied = stored_rows(spark, emptied)
+    with dynamic_partition_overwrite(spark):
+        staged.write.insertInto(name, overwrite=True)
+    specs = ("PARTITION (" + ", ".join(f"`{p}` = {_literal(row[p])}" for p in parts) + ")"
+             for row in emptied.toLocalIterator())
+    while batch := list(itertools.islice(specs, _DROP_BATCH)):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(batch))
+
+
 def update_rows(spark: SparkSession, name: str, condition: Column | str,
                 assignments: Mapping[str, Column | str]) -> None:
     """Assign new values where ``condition`` is true; every value is computed from the old row.
@@ -80,25 +107,28 @@ def delete_rows(spark: SparkSession, name: str, condition: Column | str) -> None
         return
     touched = table.where(hit).select(*parts).distinct()
     kept = remaining.join(touched, on=[remaining[p].eqNullSafe(touched[p]) for p in parts], how="left_semi")
-    staging = work_path(spark, "staging")
-    kept.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).select(*table.columns)
-    emptied = touched.join(staged.select(*parts).distinct(), on=parts, how="left_anti").collect()
-    with dynamic_partition_overwrite(spark):
-        staged.write.insertInto(name, overwrite=True)
-    specs = ["PARTITION (" + ", ".join(f"`{p}` = '{row[p]}'" for p in parts) + ")" for row in emptied]
-    for start in range(0, len(specs), _DROP_BATCH):
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(specs[start:start + _DROP_BATCH]))
+    _replace_emptied(spark, name, kept, touched, parts)
 
 
 def upsert_rows(spark: SparkSession, name: str, source: DataFrame, keys: list[str]) -> None:
     """Merge ``source`` into the table by ``keys``: matching rows are replaced, new keys added.
 
-    Duplicate keys in ``source`` are an error, as in MERGE.
+    Duplicate keys in ``source`` are an error, as in MERGE. The source is
+    computed once. In a partitioned table only partitions that hold a matching
+    row, or get a new one, are rewritten.
     """
+    source = stored_rows(spark, source)
     dupes = source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
     if dupes:
         raise ValueError("source has duplicate keys")
     table = spark.table(name)
     untouched = table.join(source.select(*keys), on=keys, how="left_anti")
-    _replace_rows(spark, name, untouched.unionByName(source.select(*table.columns)), whole_table=True)
+    rows = untouched.unionByName(source.select(*table.columns))
+    parts = _partition_columns(spark, name)
+    if not parts:
+        _replace_rows(spark, name, rows, whole_table=True)
+        return
+    matched = table.join(source.select(*keys), on=keys, how="left_semi").select(*parts)
+    touched = stored_rows(spark, matched.union(source.select(*parts)).distinct())
+    kept = rows.join(touched, on=[rows[p].eqNullSafe(touched[p]) for p in parts], how="left_semi")
+    _replace_emptied(spark, name, kept, touched, parts)

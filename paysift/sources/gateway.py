@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paysift.schemas import GATEWAY_DROP
+from paysift.sources.changes import stored_rows
 from paysift.sources.sinks import write_partitioned
 from paysift.functions.timeparse import (
     parse_amount_text, parse_event_time, parse_plain_amount, parse_strict_event_time,
@@ -45,11 +47,12 @@ def read_drop_files(spark: SparkSession, path: str, fmt: str = "csv",
     Nothing is inferred: every field is read as text (line numbers as
     integers) and kept with its padding, so the typing rules of
     ``type_drops`` decide what is readable. CSV files are expected with a
-    header row.
+    header row. Large ones are split over tasks; pass ``multiLine`` in
+    ``options`` for files with line breaks inside fields.
     """
     reader = spark.read.schema(GATEWAY_DROP).format(fmt)
     if fmt == "csv":
-        reader = (reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+        reader = (reader.option("header", "true").option("escape", '"')
                   .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
@@ -123,11 +126,10 @@ def ingest_gateway_drops(drops: DataFrame, as_of: dt.datetime, raw_table_path: s
                          quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Type gateway drops, write readable rows to the raw table and the rest to quarantine.
 
-    The typed lines are written once to the quarantine and raw-table
-    folders; each output is then read back from storage, so the input is
-    parsed once per run. Returns (typed rows, quarantined lines).
+    The lines are typed once and stored; both outputs are written from there.
+    Returns (typed rows, quarantined lines).
     """
-    typed = type_drops(drops, as_of)
+    typed = stored_rows(drops.sparkSession, type_drops(drops, as_of))
     quarantine = quarantined_lines(typed)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     rows = readable_lines(typed)
@@ -141,19 +143,16 @@ def incremental_load(spark: SparkSession, drops: DataFrame, day: str, as_of: dt.
                      table_path: str, quarantine_path: str) -> DataFrame:
     """Load one day's drop into the date-partitioned transactions table.
 
-    Only the ``processing_date=day`` partition is replaced (dynamic partition
-    overwrite), so rerunning a day changes nothing and days may be loaded in
-    any order. Unreadable lines of the day replace that day's quarantine
-    partition. Returns the stored partition for ``day``.
+    The day's folders in the table and in the quarantine are replaced as a
+    whole, also by nothing, so rerunning a day changes nothing, a repaired drop
+    leaves no old lines, and days may be loaded in any order. Returns the
+    stored partition for ``day``.
     """
     day_lines = drops.where(F.col("drop_date") == day)
     typed = type_drops(day_lines, as_of)
-    day_col = F.lit(day).alias("processing_date")
-    (quarantined_lines(typed).select("*", day_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("processing_date").parquet(quarantine_path))
-    rows = readable_lines(typed).drop("drop_date").select(
-        "file_name", "line_no", *TRANSACTION_ORDER, day_col)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("processing_date").parquet(table_path))
-    stored = spark.read.schema(rows.schema).parquet(table_path)
+    typed = stored_rows(spark, typed)
+    quarantined_lines(typed).write.mode("overwrite").parquet(f"{quarantine_path}/processing_date={day}")
+    rows = readable_lines(typed).drop("drop_date").select("file_name", "line_no", *TRANSACTION_ORDER)
+    rows.write.mode("overwrite").parquet(f"{table_path}/processing_date={day}")
+    stored = spark.read.schema(StructType([*rows.schema.fields, StructField("processing_date", StringType())])).parquet(table_path)
     return stored.where(F.col("processing_date") == day)

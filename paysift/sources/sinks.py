@@ -78,33 +78,15 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, name: str) -> None:
         df.select(*columns).write.insertInto(name, overwrite=True)
 
 
-# Below this many rows a partitioned write is spread over the cores by hash;
-# above it, adaptive execution sizes and splits the write tasks.
-SMALL_WRITE_ROWS = 5_000_000
-
-
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], row_count: int | None = None,
-                      dynamic: bool = False) -> None:
-    """Write ``df`` as one storage partition per distinct value of ``partition_by``.
-
-    Rows are clustered by the partition columns so each task writes few
-    partitions. For large or unknown inputs the rebalance hint lets adaptive
-    execution split a hot partition (one busy merchant-day) over several
-    tasks and merge small ones. When ``row_count`` shows the input is small,
-    rows are hash-spread over the available cores instead, so thousands of
-    small partition folders are written in parallel (for a few partitions
-    the rebalance default is as fast). With ``dynamic`` only the
-    partitions present in ``df`` are replaced; otherwise the whole folder is.
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the folder with ``df``, one storage partition per distinct value of ``partition_by``.
+
+    Rows are clustered by the partition columns, so each task writes few
+    partitions, and the rebalance hint lets adaptive execution split a hot
+    partition (one busy merchant-day) over several tasks and merge small ones.
     NULL values become Spark's default partition and read back as NULL.
     """
-    if row_count is not None and row_count <= SMALL_WRITE_ROWS:
-        clustered = df.repartition(df.sparkSession.sparkContext.defaultParallelism * 4, *partition_by)
-    else:
-        clustered = df.hint("rebalance", *partition_by)
-    writer = clustered.write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def write_dual(spark: SparkSession, df: DataFrame, table: str | None, path: str | None,
