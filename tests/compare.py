@@ -72,6 +72,8 @@ def duck_rows(con, sql, columns):
 
 def assert_same(df, con, sql):
     columns, got = spark_rows(df)
+    described = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert sorted(columns) == sorted(described), f"columns {columns} != {described}"
     want = duck_rows(con, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
