@@ -38,9 +38,9 @@ ENTITY = re.compile(
     r"(?P<email>[A-Za-z0-9_%+'-]+(?:\.[A-Za-z0-9_%+'-]+)*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?<!\w)(?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)"
-    r"|(?<![\w.+-])(?P<card>\d(?:[\x20-]?\d){12,18})(?![\w-])"
+    r"|(?<![\w.+-])(?P<card>\d{13,19}|\d{4}(?P<gap>[\x20-])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[\x20-]\d{6}[\x20-]\d{5})(?![\w-])"
     r"|(?<![\w.-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
-    r"|(?<!\w)(?P<phone>\+\d{1,3}[\x20.-]?(?:\(\d{1,4}\)|\d{1,4})(?:[\x20.-]?\d{2,4}){2,4}"
+    r"|(?<!\w)(?P<phone>\+1[\x20.-]?(?:\(\d{3}\)|\d{3})[\x20.-]?\d{3}[\x20.-]?\d{4}|\+\d{1,3}[\x20.-]?(?:\(\d{1,4}\)|\d{1,4})(?:[\x20.-]?\d{2,4}){2,4}"
     r"|\(\d{3}\)\x20?\d{3}[\x20.-]\d{4}|\d{3}[\x20.-]\d{3}[\x20.-]\d{4})(?![\w-])"
     rf"|(?<!\w)(?P<title>{'|'.join(sorted(GENDER, key=len, reverse=True))})\.?\x20"
     rf"(?P<name>{_CAPITAL}(?:\x20{_CAPITAL}){{0,2}})")

@@ -12,7 +12,8 @@ TEXTS = [
     "Mrs. Jane Smith met Mr SMITH and Dr Jane Smith; SSN 123-45-6789, account GB82 WEST 1234 5698 7654 32.",
     "Госпожа Анна Петрова и bob@example.org",
     "Version 3.0.0, pages 2020-2021, 12.5%, number 1234567890123456, host 999.1.1.1, at home @ noon.",
-    None, "", "plain text", "filler " * 20000 + "x@y.example.com",
+    "4465758382889437 12 apples, +1 (521) 555-2373 12 pears, 4465758382889437 4465758382889437 +1 (521) 555-2373 4465758382889437",
+    "", "plain text", "filler " * 20000 + "x@y.example.com",
 ]
 
 
@@ -43,7 +44,7 @@ def test_no_original_is_left(replaced):
 
 
 def test_other_text_stays(replaced):
-    for doc_id in range(4, 8):
+    for doc_id in (4, 6, 7):
         assert replaced[doc_id].text == TEXTS[doc_id] and not replaced[doc_id].entities
     assert replaced[8].text.startswith("filler " * 20000) and "y.example.com" not in replaced[8].text
 
@@ -60,6 +61,11 @@ def test_one_entity_has_one_surrogate_in_every_format(replaced):
     assert re.match("Госпожа [А-Я][а-я]+а [А-Я][а-я]+ и ", replaced[3].text)
 
 
+def test_neighbouring_numbers_are_told_apart(replaced):
+    assert [k for k, _ in originals(5, replaced)] == ["card", "phone", "card", "card", "phone", "card"]
+    assert " 12 apples, +1 (" in replaced[5].text and " 12 pears, " in replaced[5].text
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 4])
 def test_numbers_never_meet(length):
     every = [f"{k:0{length}}" for k in range(10 ** length)]
@@ -74,7 +80,9 @@ def test_words_grow_until_all_differ(spark, monkeypatch):
     assert len(set(texts)) == 300
 
 
-def test_keys_and_empty_tables(spark):
+def test_keys_nulls_and_empty_tables(spark):
+    nothing = spark.createDataFrame([(1, None)], "doc_id long, text string")
+    assert replace_personal_data(nothing, "a").first().text is None
     docs = spark.createDataFrame([(1, "a@b.example.com"), (1, "a@b.example.com")], "doc_id long, text string")
     one, two = ([r.text for r in replace_personal_data(docs, key).collect()] for key in ("a", "b"))
     assert one[0] == one[1] != two[0]
