@@ -36,9 +36,9 @@ def clean_clicks(events: DataFrame, min_cost: float = 0.10, max_cost: float = 5.
 
 def click_frequency(clean: DataFrame, window_seconds: int = 3600) -> DataFrame:
     """Clicks from the same IP in [t - window, t] for every click, itself included."""
-    counts = sliding_counts(clean, "ip_address", "click_time", "event_id", window_seconds)
-    return clean.select("event_id", "ip_address", "click_time").join(counts, "event_id").select(
-        "event_id", "ip_address", "click_time", F.col("window_count").alias("clicks_last_hour"))
+    clicks = clean.withColumn("click", F.struct("event_id", "ip_address", "click_time"))
+    counts = sliding_counts(clicks, "ip_address", "click_time", "click", window_seconds)
+    return counts.select("click.*", F.col("window_count").alias("clicks_last_hour"))
 
 
 def click_gap(clean: DataFrame) -> DataFrame:

@@ -564,7 +564,8 @@ MASKED_PAYMENT_EXPORT_SQL = (
 def ip_payment_velocity(spark: SparkSession, data_dir: str, window_seconds: int = 3600) -> DataFrame:
     """Per current payment with an IP: payments and distinct users from that IP in the past hour.
 
-    Counted with a bucketed sweep (``operators.sequences.sliding_counts``), so
+    The address and time travel with the id, so nothing is joined back. Counted
+    with a bucketed sweep (``operators.sequences.sliding_counts``), so
     a shared proxy address with a large share of traffic is spread over many
     tasks instead of one window partition.
     """
@@ -573,10 +574,10 @@ def ip_payment_velocity(spark: SparkSession, data_dir: str, window_seconds: int
     current = ops.current_versions(_payments(spark, data_dir).select(
         "transaction_id", "created_at", "ip_address", "transaction_ts", "user_id"))
     current = current.where(F.col("ip_address").isNotNull()).drop("created_at")
-    counts = sliding_counts(current, "ip_address", "transaction_ts", "transaction_id", window_seconds,
-                            distinct_col="user_id")
-    return current.join(counts, on="transaction_id", how="inner").select(
-        "transaction_id", "ip_address", "transaction_ts",
+    current = current.withColumn("payment", F.struct("transaction_id", "ip_address", "transaction_ts"))
+    counts = sliding_counts(current, "ip_address", "transaction_ts", "payment", window_seconds, distinct_col="user_id")
+    return counts.select(
+        "payment.*",
         F.col("window_count").alias("payments_last_hour"),
         F.col("window_distinct").alias("distinct_users_last_hour"))
 
@@ -642,6 +643,29 @@ def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAU
     return stored.drop("payment_date")
 
 
+def refresh_payment_index(spark: SparkSession, data_dir: str,
+                          cutoff: dt.datetime = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc),
+                          as_of: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc),
+                          table: str | None = None) -> DataFrame:
+    """Merge the payment records after ``cutoff`` into the stored index, a table partitioned by payment date.
+
+    A payment with a later record is judged afresh on its latest one: its entry is replaced,
+    added or removed, and only the dates concerned are rewritten. Without ``table`` an index of
+    the records up to ``cutoff`` is built first. Refreshing again changes nothing.
+    """
+    from paysift.plans.tables import run_namespace
+    from paysift.sources.changes import upsert_rows
+
+    records, merchants = _payments(spark, data_dir), load(spark, data_dir, "merchants")
+    if table is None:
+        table = f"{run_namespace(spark, 'index')}.payment_index"
+        first = ops.payment_index(records.where(F.col("created_at") <= F.lit(cutoff)), merchants, cutoff)
+        first.hint("rebalance", "payment_date").write.partitionBy("payment_date").saveAsTable(table)
+    later = records.where(F.col("created_at") > F.lit(cutoff))
+    upsert_rows(spark, table, ops.payment_index(later, merchants, as_of), ["transaction_id"], replaced=later)
+    return spark.table(table).drop("payment_date")
+
+
 # --- further reports ------------------------------------------------------------------
 
 def merchant_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,20 @@ def fraud_rate_alerts(spark: SparkSession, data_dir: str, threshold: float = 100
     return jobs.latest_from_log(spark, base + "/log", ["window_start"], alerts.schema)
 
 
+def stream_fraud_signals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Screen the topic for likely fraud; returns the signals that stand.
+
+    Signals are published by batch to the topic folder ``path``/signals. A batch that is
+    repeated after a failure replaces its own messages, and the checkpoint beside them lets a
+    restart go on from there.
+    """
+    base = path or work_path(spark, "fraud_signals")
+    signals = jobs.fraud_signals(topic_records(spark, data_dir), load(spark, data_dir, "merchants"))
+    query = jobs.run_update_log(signals, base + "/signals", base + "/checkpoint", available_now=True)
+    query.awaitTermination()
+    return jobs.latest_from_log(spark, base + "/signals", ["key"], signals.schema).where("value IS NOT NULL").drop("key", "value")
+
+
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment row as a keyed JSON message, not published."""
     return topics.encode_messages(load(spark, data_dir, "payments"))

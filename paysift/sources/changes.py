@@ -110,9 +110,12 @@ def delete_rows(spark: SparkSession, name: str, condition: Column | str) -> None
     _replace_emptied(spark, name, kept, touched, parts)
 
 
-def upsert_rows(spark: SparkSession, name: str, source: DataFrame, keys: list[str]) -> None:
+def upsert_rows(spark: SparkSession, name: str, source: DataFrame, keys: list[str],
+                replaced: DataFrame | None = None) -> None:
     """Merge ``source`` into the table by ``keys``: matching rows are replaced, new keys added.
 
+    ``replaced`` names the keys whose old rows go, if those are not just the source's.
+
     Duplicate keys in ``source`` are an error, as in MERGE. The source is
     computed once. In a partitioned table only partitions that hold a matching
     row, or get a new one, are rewritten.
@@ -122,13 +125,14 @@ def upsert_rows(spark: SparkSession, name: str, source: DataFrame, keys: list[st
     if dupes:
         raise ValueError("source has duplicate keys")
     table = spark.table(name)
-    untouched = table.join(source.select(*keys), on=keys, how="left_anti")
+    old = source.select(*keys) if replaced is None else stored_rows(spark, replaced.select(*keys).distinct())
+    untouched = table.join(old, on=keys, how="left_anti")
     rows = untouched.unionByName(source.select(*table.columns))
     parts = _partition_columns(spark, name)
     if not parts:
         _replace_rows(spark, name, rows, whole_table=True)
         return
-    matched = table.join(source.select(*keys), on=keys, how="left_semi").select(*parts)
+    matched = table.join(old, on=keys, how="left_semi").select(*parts)
     touched = stored_rows(spark, matched.union(source.select(*parts)).distinct())
     kept = rows.join(touched, on=[rows[p].eqNullSafe(touched[p]) for p in parts], how="left_semi")
     _replace_emptied(spark, name, kept, touched, parts)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from paysift.functions import rules
 from paysift.schemas import MESSAGE_COLUMNS
 from paysift.streaming.topics import decode_records
 
@@ -98,6 +99,25 @@ def first_message_per_id(records: DataFrame) -> DataFrame:
         "tx_id", "_first.partition", "_first.offset", "_first.timestamp", *[F.col("_first." + c) for c in others])
 
 
+def fraud_signals(records: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Streaming screen of each transaction's earliest record, with the message to publish.
+
+    ``key`` is the transaction id and ``value`` the signal as JSON. A NULL value withdraws an
+    earlier signal, when an earlier record arrives late and is not suspicious. An unknown
+    merchant has no risk, but status and reason can still flag the payment.
+    """
+    risks = merchants.select(F.col("merchant_id").alias("_merchant"), F.col("risk_score").alias("_risk"))
+    first = first_message_per_id(records)
+    screened = (first.join(risks, F.col("merchant_id") == F.col("_merchant"), "left")
+                .withColumn("amount", F.round(F.col("amount").try_cast("decimal(38,10)"), 2).try_cast("decimal(12,2)"))
+                .withColumn("status", rules.normalize_status("status"))
+                .withColumn("risk_score", rules.risk_score("amount", "_risk", "payment_method")))
+    signal = [F.col("tx_id"), F.col("timestamp").alias("message_ts"), *map(F.col, (
+        "user_id", "merchant_id", "amount", "status", "failure_reason", "risk_score"))]
+    flagged = rules.fraud_flag("risk_score", "status", "failure_reason")
+    return screened.select(*signal, F.col("tx_id").alias("key"), F.when(flagged, F.to_json(F.struct(*signal))).alias("value"))
+
+
 def merchant_window_counts(records: DataFrame, window: str = "10 minutes") -> DataFrame:
     """Streaming count and amount total per merchant in tumbling windows of broker time."""
     decoded = decode_records(records)
