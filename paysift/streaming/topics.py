@@ -24,7 +24,8 @@ def read_topic_stream(spark: SparkSession, fmt: str = "kafka", path: str | None
 
     A Kafka topic is read from the earliest offsets on the first start, so no
     record sent before the job started is skipped; afterwards the query's
-    checkpoint decides where it resumes.
+    checkpoint decides where it resumes. ``options`` can bound what one batch takes
+    after a pause: ``maxOffsetsPerTrigger`` for Kafka, ``maxFilesPerTrigger`` for a folder.
     """
     reader = spark.readStream.format(fmt)
     options = dict(options or {})
