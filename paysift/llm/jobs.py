@@ -75,8 +75,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences of 4096 tokens."""
-    return packing.pack(load(spark, data_dir, "documents"))
+    """All documents packed into training sequences of 4096 tokens, with a digest of each piece's ids."""
+    return packing.pack(load(spark, data_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

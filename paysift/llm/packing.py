@@ -12,7 +12,6 @@ from __future__ import annotations
 import functools
 import os
 import unicodedata
-import zlib
 from array import array
 from collections import defaultdict, deque
 from typing import NamedTuple
@@ -35,7 +34,10 @@ MARKS = ".,;:!?*%$&#"
 #: Pieces numbered together when they are ranked within their length.
 RANKED_TOGETHER = 200_000
 
-PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+#: Bytes of token ids after which a batch of pieces is passed on.
+BATCH_BYTES = 16 << 20
+
+PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
 class Placement(NamedTuple):
@@ -152,11 +154,17 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
     looked up or computed by themselves.
     """
 
+    def as_batch(rows):
+        columns = list(zip(*rows)) or [[]] * 5
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+            ["doc_id", "piece", "start", "length", "ids"])
+
     def run(batches):
         known = word_ids(vocabulary)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
                 if "<|" in text:  # may be a special token, which can hold white space
@@ -165,11 +173,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
                     ids = b"".join([known[w] for w in text.replace("\n", " ").split(" ")]) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start:start + 4 * capacity]
-                    rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
-            columns = list(zip(*rows)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, start // 4, len(part) // 4, part))
+                held += len(ids)
+                if held >= BATCH_BYTES:
+                    yield as_batch(rows)
+                    rows, held = [], 0
+            yield as_batch(rows)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, PIECES)
 
@@ -178,16 +187,17 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQU
     """Pack all documents into few sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of its
-    document before it), ``length``, ``ids_crc32`` (of the little-endian 32-bit ids),
-    ``sequence_id`` and ``offset`` (its place there). A null or empty text is its end
-    mark alone. Repeated rows are packed once each, and no rows give no rows.
+    document before it), ``length``, ``ids`` (little-endian 32-bit numbers), ``sequence_id``
+    and ``offset`` (its place there). The ids of a sequence's pieces, joined by offset, are
+    the sequence. A null or empty text is its end mark alone. Repeated rows are packed once each, and no rows give no rows.
     ``tokenizer_dir`` holds the vocabulary file and defaults to ``TOKENIZER_DIR``; every
     executor needs it at that path.
     """
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = stored(token_pieces(docs, vocabulary, capacity), "token-pieces")
-    groups = 1 + pieces.count() // RANKED_TOGETHER
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    numbered = {"piece_id": F.monotonically_increasing_id(), "digest": F.crc32("ids")}
+    tokens = stored(token_pieces(docs, vocabulary, capacity).withColumns(numbered), "token-pieces")
+    groups = 1 + tokens.count() // RANKED_TOGETHER
+    pieces = tokens.drop("ids").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("size"))
     before = sizes.select("length", "part", (F.sum("size").over(Window.partitionBy("length").orderBy("part"))
                                              - F.col("size")).alias("before"))
@@ -206,11 +216,11 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQU
                 at[here] = own.start + np.searchsorted(firsts[own], rank[here], side="right") - 1
             nth = rank - firsts[at]
             yield pa.RecordBatch.from_arrays(
-                batch.columns[:5] + [pa.array(sequences[at] + nth // eaches[at]),
-                                     pa.array(offsets[at] + nth % eaches[at] * length)],
-                batch.schema.names[:5] + ["sequence_id", "offset"])
+                [batch.column("piece_id"), pa.array(sequences[at] + nth // eaches[at]),
+                 pa.array(offsets[at] + nth % eaches[at] * length)], ["piece_id", "sequence_id", "offset"])
 
-    rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32"))
+    rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece", "digest", "piece_id"))
     ranked = (pieces.withColumn("rank", rank - 1).join(before, ["length", "part"])
-              .selectExpr("doc_id", "piece", "start", "length", "ids_crc32", "rank + before AS rank"))
-    return ranked.mapInArrow(place, PIECES + ", sequence_id bigint, offset bigint")
+              .selectExpr("piece_id", "length", "rank + before AS rank"))
+    placed = ranked.mapInArrow(place, "piece_id bigint, sequence_id bigint, offset bigint")
+    return tokens.join(placed, "piece_id").drop("piece_id", "digest")

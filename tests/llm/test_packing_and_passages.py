@@ -3,7 +3,6 @@
 import os
 import random
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -54,8 +53,8 @@ def test_pack_keeps_every_token(spark):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
         for k, start in enumerate(range(0, len(ids), 4096)):
             part = ids[start:start + 4096]
-            expected[doc_id, k, start, len(part), zlib.crc32(part.tobytes())] += 1
-    assert Counter((p.doc_id, p.piece, p.start, p.length, p.ids_crc32) for p in pieces) == expected
+            expected[doc_id, k, start, len(part), part.tobytes()] += 1
+    assert Counter((p.doc_id, p.piece, p.start, p.length, bytes(p.ids)) for p in pieces) == expected
     sequences = defaultdict(list)
     for p in pieces:
         sequences[p.sequence_id].append((p.offset, p.length))
