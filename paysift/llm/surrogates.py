@@ -1,8 +1,10 @@
 """Surrogates for personal data: keyed stand-ins of the same kind and format.
 
 Mail addresses, phone numbers, payment cards, social security numbers, IBANs, IPv4
-addresses and names after a title are found. The same entity always gets the same
-surrogate, and different entities get different ones. Numbers are enciphered within
+addresses and names after a title are found, and in the same document these names
+without a title too. The same entity always gets the same surrogate, and different
+entities get different ones; only the ending of a given name follows the gender that
+the titles in its document tell. Numbers are enciphered within
 their own range, so that no two can meet. Names and mail addresses are spelt in
 syllables from a keyed hash; before any text is rewritten, all different ones are
 checked against each other, and the words are made longer until none is shared.
@@ -13,7 +15,9 @@ from __future__ import annotations
 import hashlib
 import ipaddress
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +37,8 @@ LETTERS = {"latin": ("bdfgklmnprstvz", "aeiou", {"f": "a", "m": "n", "": "i"}),
            "cyrillic": ("бвгдзклмнпрстф", "аеиоу", {"f": "а", "m": "н", "": "и"})}
 SYLLABLES = 4
 
-_CAPITAL = r"[A-ZÀ-ÖØ-ÞЀ-Я][^\W\d_]*(?:[-'’][^\W\d_]+)*"
+_UPPER = "[A-ZÀ-ÖØ-ÞЀ-Я]"
+_CAPITAL = rf"{_UPPER}[^\W\d_]*(?:[-'’](?![sS]\b)[^\W\d_]+)*"
 ENTITY = re.compile(
     r"(?P<email>[A-Za-z0-9_%+'-]+(?:\.[A-Za-z0-9_%+'-]+)*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?<!\w)(?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?)(?!\w)"
@@ -67,6 +72,16 @@ def _with_digits(text: str, digits: str) -> str:
     return "".join(next(rest) if c.isdigit() else c for c in text)
 
 
+class Entity(NamedTuple):
+    """Personal data at ``start`` to ``end`` of a text; ``parts`` are the kinds and values that words are spelt for."""
+
+    kind: str
+    start: int
+    end: int
+    text: str
+    parts: list[tuple[str, str]]
+
+
 class Surrogates:
     """Stand-ins under one key; ``syllables`` is the length of the words it spells."""
 
@@ -105,11 +120,11 @@ class Surrogates:
             letters.append(consonants[c] + vowels[v])
         return "".join(letters) + (endings[kind[5:]] if kind.startswith("given") else "")
 
-    def replace(self, match: re.Match) -> str:
+    def replace(self, entity: Entity) -> str:
         """The surrogate for an entity."""
-        kind, text = entity(match)
+        kind, text = entity.kind, entity.text
         if kind in ("email", "name"):
-            words = [self.word(*part) for part in word_parts(match)]
+            words = [self.word(*part) for part in entity.parts]
             if kind == "email":
                 local, domain = words
                 number = re.search(r"(?<=[._-])\d+$|\d+$", text.split("@")[0])
@@ -136,36 +151,70 @@ class Surrogates:
         return _with_digits(text, digits[:-10] + new)
 
 
-def entity(match: re.Match) -> tuple[str, str]:
-    """Kind and text of a match."""
-    kind = "name" if match["name"] else match.lastgroup
-    return kind, match[kind]
-
-
-def is_entity(match: re.Match) -> bool:
+def is_entity(kind: str, text: str) -> bool:
     """Whether check digits and ranges hold."""
-    kind, text = entity(match)
     if kind == "card":
         digits = re.sub(r"\D", "", text)
         return luhn_digit(digits[:-1]) == digits[-1]
     return kind != "ip" or all(int(part) < 256 and str(int(part)) == part for part in text.split("."))
 
 
-def word_parts(match: re.Match) -> list[tuple[str, str]]:
-    """What a name or mail address is spelt from: pairs of a kind and a lower-case value."""
-    kind, text = entity(match)
-    if kind == "email":
-        domain = text.lower().split("@")[1]
-        return [("mailbox", text.lower()), ("domain", domain)]
-    *given, last = text.lower().split(" ")
-    return [("given" + GENDER[match["title"]], name) for name in given] + [("surname", last)]
+def name_parts(titled: Iterable[tuple[str, str]]) -> dict[str, list[tuple[str, str]]]:
+    """What the names of one document, and the single words of them, are spelt from.
+
+    ``titled`` has each title and the lower-case name after it. All titles of a full name
+    tell one gender; if they tell none, those before the bare surname do, if they agree.
+    """
+    told = defaultdict(list)
+    for title, name in titled:
+        told[name] += filter(None, [GENDER[title]])
+    parts, surnames, given_names = {}, {}, {}
+    for name in told:
+        *given, last = name.split(" ")
+        if given:
+            bare = set(told.get(last, ()))
+            gender = told[name][0] if told[name] else bare.pop() if len(bare) == 1 else ""
+            parts[name] = [("given" + gender, word) for word in given] + [("surname", last)]
+            surnames[last] = parts[name][-1:]
+            for part in parts[name][:-1]:
+                given_names.setdefault(part[1], [part])
+    bare_names = {name: [("surname", name)] for name in told if " " not in name}
+    return bare_names | given_names | surnames | parts
+
+
+def _untitled(names: Iterable[str]) -> tuple[re.Pattern, list[str]]:
+    """Finds capitalised names, also before the s of a plural or genitive, and lists them in the order of its groups.
+
+    Longer names go first. Initials alone do not count.
+    """
+    known = sorted((name for name in names if len(name) > 1), key=len, reverse=True)
+    written = "|".join(f"({re.escape(name)})" + (r"(?=s?(?!\w))" if len(name) > 3 else r"(?!\w)") for name in known)
+    return re.compile(rf"(?<!\w)(?={_UPPER})(?i:{written or '(?!)'})"), known
 
 
-def find_entities(text: str | None) -> list[re.Match]:
+def find_entities(text: str | None) -> list[Entity]:
     """All entities of a text, in order."""
     if not text or not ("@" in text or _DIGITS.search(text) or any(t in text for t in _BEFORE_NAME)):
         return []
-    return [m for m in ENTITY.finditer(text) if is_entity(m)]
+    found, titled = [], []
+    for m in ENTITY.finditer(text):
+        kind = "name" if m["name"] else m.lastgroup
+        if is_entity(kind, m[kind]):
+            parts = [("mailbox", m[kind].lower()), ("domain", m[kind].lower().split("@")[1])] if kind == "email" else []
+            found.append(Entity(kind, *m.span(kind), m[kind], parts))
+            if kind == "name":
+                titled.append((m["title"], m[kind].lower()))
+    if not titled:
+        return found
+    parts = name_parts(titled)
+    (untitled, known), entities, end = _untitled(parts), [], 0
+    for entity in [*found, None]:
+        entities += [Entity("name", *m.span(), m[0], parts[known[m.lastindex - 1]])
+                     for m in untitled.finditer(text, end, entity.start if entity else len(text))]
+        if entity:
+            entities.append(entity._replace(parts=parts[entity.text.lower()]) if entity.kind == "name" else entity)
+            end = entity.end
+    return entities
 
 
 def _shared_words(parts: DataFrame, surrogates: Surrogates) -> bool:
@@ -187,8 +236,7 @@ def distinct_surrogates(docs: DataFrame, key: str) -> Surrogates:
 
     def run(batches):
         for batch in batches:
-            parts = {part for text in batch.column(0) for m in find_entities(text.as_py())
-                     if entity(m)[0] in ("email", "name") for part in word_parts(m)}
+            parts = {part for text in batch.column(0) for entity in find_entities(text.as_py()) for part in entity.parts}
             kinds, values = zip(*parts) if parts else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())],
                                              ["kind", "value"])
@@ -216,12 +264,10 @@ def replace_personal_data(docs: DataFrame, key: str, spans: str | None = None) -
             texts, found = [], []
             for text in batch.column(text_at):
                 text, end, new, places = text.as_py(), 0, [], []
-                for m in find_entities(text):
-                    kind = entity(m)[0]
-                    start = m.start(kind)
-                    new += [text[end:start], surrogates.replace(m)]
-                    end = m.end(kind)
-                    places.append({"kind": kind, "start": start, "end": end})
+                for entity in find_entities(text):
+                    new += [text[end:entity.start], surrogates.replace(entity)]
+                    end = entity.end
+                    places.append({"kind": entity.kind, "start": entity.start, "end": end})
                 texts.append("".join([*new, text[end:]]) if new else text)
                 found.append(places)
             columns = list(batch.columns)

@@ -66,6 +66,21 @@ def test_neighbouring_numbers_are_told_apart(replaced):
     assert " 12 apples, +1 (" in replaced[5].text and " 12 pears, " in replaced[5].text
 
 
+def test_names_without_a_title_follow_the_titled_ones(spark):
+    texts = ["Smith wrote. Mrs Jane Smith came; Smith said that Dr Jane Smith's car, Jane's, was the SMITHS' only one. A smith left.",
+             "Dr Kim Lee and Mr Kim Park met Ms Lee. Kim Lee and Kim Park left; Lee@x.example.org stayed.",
+             "Smith and Jane are not named here, 521-555-2373."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first, second, third = (r.text for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect())
+    given, last = re.search(r"Mrs (\w+a) (\w+) came", first).groups()
+    assert first == (f"{last} wrote. Mrs {given} {last} came; {last} said that Dr {given} {last}'s car, {given}'s, "
+                     f"was the {last.upper()}S' only one. A smith left.")
+    her, lee, his, park = re.match(r"Dr (\w+a) (\w+) and Mr (\w+n) (\w+) met", second).groups()
+    assert f"met Ms {lee}. {her} {lee} and {his} {park} left; " in second and "Lee" not in second
+    assert third.startswith("Smith and Jane are")
+    assert [e.text for e in find_entities("Mr Kılıç came. KILIÇ left, and Mr X. X stays.")] == ["Kılıç", "KILIÇ", "X"]
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 4])
 def test_numbers_never_meet(length):
     every = [f"{k:0{length}}" for k in range(10 ** length)]
