@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import (line_copies, main_text, near_copies, nearest, packing, passages, quality, secret_scan,
-                         sharding, surrogates)
+from paysift.llm import (collocations, line_copies, main_text, mixing, near_copies, nearest, packing, passages, quality,
+                         secret_scan, sharding, surrogates)
+from paysift.llm.stored import stored
+from paysift.operators.sequences import running_total
 from paysift.sources.tables import load
 
 #: Names the environment variable with the secret that surrogates are keyed by.
@@ -94,3 +96,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[F.expr(f"CAST(size(filter(secrets, s -> s.kind = {k})) AS bigint)").alias(f"n_{name}")
                     for k, name in enumerate(secret_scan.KINDS[:3])],
         F.sha2(written(known), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
+
+
+def repeating_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
+    """``source`` and ``weight``: 1 to ``cycle`` and again from 1 on, by the order of the names, null last."""
+    names = docs.select("source").distinct().repartitionByRange(F.asc_nulls_last("source"))
+    ranges = stored(names.select("source", F.isnull("source").alias("missing"), F.spark_partition_id().alias("range"),
+                                 F.lit(1).alias("one")), "source-names")
+    placed = running_total(ranges, [], "range", ["missing", "source"], "one", "place")
+    return placed.select("source", ((F.col("place") - 1) % cycle + 1).cast("bigint").alias("weight"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix whose sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mixing.mix(docs, repeating_weights(docs)).withColumn("taken", F.col("size") * F.col("copies"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(load(spark, data_dir, "documents"))
