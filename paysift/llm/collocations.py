@@ -26,7 +26,7 @@ BEST = 2000
 #: Stands for a missing language.
 NO_LANG = "und"
 #: Bytes of text whose words are encoded together.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: Bits of the map of frequent phrases. A fuller map lets more candidates through, and loses none.
 MAP_BITS = 26
 #: Phrases in one trie, which bounds what is broadcast; each further trie is another pass over the texts.
