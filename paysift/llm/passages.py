@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.llm.stored import stored
+
 WINDOW_WORDS = 10
 #: Words of text after which a shard is closed and indexed.
 SHARD_WORDS = 1_000_000
@@ -29,9 +31,8 @@ WORD = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: ASCII bytes that stand in words, lower-cased; all others become spaces.
 _ASCII = bytes(ord(c) if (c := chr(b).lower()).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
-FOUND = "array<struct<item:bigint,first:int,last:int,start:int,end:int>>"
-_FOUND = pa.list_(pa.struct([("item", pa.int64()), ("first", pa.int32()), ("last", pa.int32()),
-                             ("start", pa.int32()), ("end", pa.int32())]))
+SPANS = "array<struct<first:int,last:int,start:int,end:int>>"
+_SPANS = pa.list_(pa.struct([(name, pa.int32()) for name in ("first", "last", "start", "end")]))
 
 
 def words(text: str | None) -> list[bytes]:
@@ -155,56 +156,65 @@ class Phrases:
         return ranges
 
 
-def _search(items: list[tuple[int, str]], window: int, text_at: int, found_at: int, count_at: int):
+def merged(ranges: list[list[int]]) -> list[list[int]]:
+    """The union of ranges, in order; ranges that touch become one."""
+    done: list[list[int]] = []
+    for first, last in sorted(ranges):
+        if done and first <= done[-1][1]:
+            done[-1][1] = max(done[-1][1], last)
+        else:
+            done.append([first, last])
+    return done
+
+
+def _search(items: list[tuple[int, str]], window: int, text_at: int, found_at: int, spans_at: int, count_at: int):
     """A pass over document batches that adds what it finds of ``items``."""
 
     def run(batches):
         phrases = Phrases(items, window)
         for batch in batches:
-            texts, found, counts = batch.column(text_at), batch.column(found_at).to_pylist(), []
-            shard, size, begin = [], 0, 0
+            texts, found, spans = batch.column(text_at), batch.column(found_at).to_pylist(), batch.column(spans_at).to_pylist()
+            shard, size, begin, counts = [], 0, 0, []
             for k in range(batch.num_rows):
                 shard.append(words(texts[k].as_py()))
                 counts.append(len(shard[-1]))
                 size += counts[-1]
                 if size >= SHARD_WORDS or k == batch.num_rows - 1:
                     for doc, own in phrases.occurrences(shard).items():
-                        spans = [m.span() for m in WORD.finditer(texts[begin + doc].as_py())]
-                        found[begin + doc] = (found[begin + doc] or []) + [
-                            {"item": item, "first": a, "last": b, "start": spans[a][0], "end": spans[b - 1][1]}
-                            for item, ranges in own.items() for a, b in ranges]
+                        at = begin + doc
+                        places = [m.span() for m in WORD.finditer(texts[at].as_py())]
+                        found[at] = [*found[at], *own]
+                        before = [[s["first"], s["last"]] for s in spans[at]]
+                        spans[at] = [{"first": a, "last": b, "start": places[a][0], "end": places[b - 1][1]}
+                                     for a, b in merged([*before, *(r for ranges in own.values() for r in ranges)])]
                     shard, size, begin = [], 0, k + 1
             columns = list(batch.columns)
-            columns[found_at], columns[count_at] = pa.array(found, _FOUND), pa.array(counts, pa.int64())
+            columns[found_at], columns[spans_at] = pa.array(found, pa.list_(pa.int64())), pa.array(spans, _SPANS)
+            columns[count_at] = pa.array(counts, pa.int64())
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
     return run
 
 
-def _merged(start: str, end: str) -> str:
-    """SQL for the union of the found ranges, in order."""
-    return (f"aggregate(array_sort(transform(_found, f -> struct(f.{start} AS a, f.{end} AS b))), "
-            "CAST(array() AS array<struct<a:int,b:int>>), (done, r) -> CASE "
-            "WHEN size(done) > 0 AND r.a <= done[size(done) - 1].b THEN concat(slice(done, 1, size(done) - 1), "
-            "array(struct(done[size(done) - 1].a AS a, greatest(done[size(done) - 1].b, r.b) AS b))) "
-            "ELSE concat(done, array(r)) END)")
-
-
-def _with_found(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """``docs`` with the columns ``_found`` and ``_count``: occurrences and number of words."""
-    table = docs.withColumns({"_found": F.expr(f"CAST(array() AS {FOUND})"), "_count": F.lit(0).cast("bigint")})
-    at = [table.columns.index(c) for c in ("text", "_found", "_count")]
-    blocks: list[list[tuple[int, str]]] = [[]]
-    size = 0
-    for row in items.select(F.col("item_id").cast("bigint"), "text").filter("item_id IS NOT NULL").toLocalIterator():
-        if size > PASS_BYTES:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((row[0], row[1]))
-        size += len(row[1] or "")
-    for block in blocks:
-        table = table.mapInArrow(_search(block, window, *at), table.schema)
-    return table
+def _with_found(docs: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, list[str]]:
+    """``docs`` with three more columns, and their names: items found, merged spans and number of words.
+
+    The items go to the executors in passes of about ``PASS_BYTES``. With more than one, the
+    table is stored after each, so that the driver never holds more than one pass.
+    """
+    longest = max(map(len, docs.columns))
+    added = [name.ljust(longest + 1, "_") for name in ("items", "spans", "words")]  # longer than any name in use
+    table = docs.withColumns(dict(zip(added, (F.expr("CAST(array() AS array<bigint>)"), F.expr(f"CAST(array() AS {SPANS})"),
+                                              F.lit(0).cast("bigint")))))
+    at = [table.columns.index(c) for c in ("text", *added)]
+    known = items.select(F.col("item_id").cast("bigint").alias("item"), "text").filter("item IS NOT NULL")
+    passes = 1 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
+    for part in range(passes):
+        own = [tuple(r) for r in known.filter(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).collect()]
+        table = table.mapInArrow(_search(own, window, *at), table.schema)
+        if passes > 1:
+            table = stored(table, "searched-documents")
+    return table, added
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -216,15 +226,13 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
     found) and ``spans`` (the merged occurrences as character offsets, end exclusive), one
     row per document. Null texts have no words, items without words are never found, and
     items without an id are left out. Repeated rows give equal results.
-
-    The items go to the executors in passes of ``PASS_BYTES``, so that what is sent at
-    once has a bound however large the benchmark is.
     """
-    return _with_found(docs.select("doc_id", "text"), items, window).select(
-        "doc_id", F.col("_count").alias("n_words"),
-        F.expr(f"aggregate({_merged('first', 'last')}, 0L, (n, r) -> n + r.b - r.a)").alias("n_hit"),
-        F.expr("array_distinct(_found.item)").alias("items"),
-        F.expr(f"transform({_merged('start', 'end')}, r -> struct(r.a AS start, r.b AS end))").alias("spans"))
+    table, (found, spans, count) = _with_found(docs.select("doc_id", "text"), items, window)
+    return table.select(
+        "doc_id", F.col(count).alias("n_words"),
+        F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"]).alias("n_hit"),
+        F.array_distinct(found).alias("items"),
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -233,8 +241,8 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORD
     An ellipsis marks each cut. It also counts as a word, so that the text on both sides
     cannot form a passage again. Texts without passages stay as they are.
     """
-    cut = F.expr("concat(array_join(transform(_spans, (s, k) -> substring(text, "
-                 "IF(k = 0, 0, _spans[k - 1].b) + 1, s.a - IF(k = 0, 0, _spans[k - 1].b))), '…'), "
-                 "'…', substring(text, _spans[size(_spans) - 1].b + 1))")
-    return (_with_found(docs, items, window).withColumn("_spans", F.expr(_merged("start", "end")))
-            .withColumn("text", F.when(F.size("_spans") > 0, cut).otherwise(F.col("text"))).select(docs.columns))
+    table, (_, spans, _) = _with_found(docs, items, window)
+    cut = F.expr(f"concat(array_join(transform({spans}, (s, k) -> substring(text, "
+                 f"IF(k = 0, 0, {spans}[k - 1].end) + 1, s.start - IF(k = 0, 0, {spans}[k - 1].end))), '…'), "
+                 f"'…', substring(text, {spans}[size({spans}) - 1].end + 1))")
+    return table.withColumn("text", F.when(F.size(spans) > 0, cut).otherwise(F.col("text"))).select(docs.columns)
