@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions import rules
 from paysift.functions.calendar import utc_date, utc_day_of_week, utc_hour
-from paysift.operators.merchants import merchant_history
+from paysift.operators.asof import asof_join
 from paysift.operators.payments import convert_currency, current_versions, with_rules
 
 
@@ -118,14 +118,15 @@ def payment_facts(payments: DataFrame, merchants: DataFrame, updates: DataFrame,
     current = convert_currency(current_versions(payments.select(
         "transaction_id", "created_at", "transaction_ts", "merchant_id", "user_id", "status", "payment_method", "currency",
         "amount")), fx_rates)
-    versions = merchant_history(merchants, updates).select(
-        F.col("merchant_id").alias("_merchant"), F.col("status").alias("merchant_status"), "industry",
-        F.col("risk_score").alias("merchant_risk"), F.col("country_code").alias("merchant_country"), "valid_from", "valid_to")
-    at_the_time = ((F.col("merchant_id") == F.col("_merchant"))
-                   & (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("transaction_ts")))
-                   & (F.col("valid_to").isNull() | (F.col("transaction_ts") < F.col("valid_to"))))
+    attributes = {"merchant_status": "status", "industry": "industry", "merchant_risk": "risk_score", "merchant_country": "country_code"}
+    changed = updates.select("merchant_id", "updated_at", F.struct(*[F.col(c).alias(a) for a, c in attributes.items()]).alias("_changed"))
+    first = merchants.select(F.col("merchant_id").alias("_merchant"), F.struct(*[F.col(c).alias(a) for a, c in attributes.items()]).alias("_first"))
+    # A merchant that is new in the change feed has no row before its first change.
+    at_the_time = (asof_join(current, changed, "merchant_id", "transaction_ts", "updated_at", ["_changed"])
+                   .join(first, F.col("merchant_id") == F.col("_merchant"), "left")
+                   .withColumn("_version", F.coalesce("_changed", "_first")).select("*", "_version.*"))
     countries = users.select(F.col("user_id").alias("_user"), F.col("country").alias("user_country"))
-    return (current.join(versions, at_the_time, "left").join(countries, F.col("user_id") == F.col("_user"), "left")
+    return (at_the_time.join(countries, F.col("user_id") == F.col("_user"), "left")
             .select("transaction_id", utc_date("transaction_ts").alias("payment_date"), "transaction_ts", "merchant_id",
                     "user_id", rules.normalize_status("status").alias("status"), "payment_method", "currency", "amount",
                     "amount_usd", "merchant_status", "industry", "merchant_risk", "merchant_country", "user_country"))

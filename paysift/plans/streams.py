@@ -9,14 +9,15 @@ a new location under the shared folder, and returns the stored result.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.schemas import AD_EVENTS
+from paysift.schemas import AD_EVENTS, PAYMENTS
 from paysift.session import table_path, work_path
 from paysift.sources.tables import load
-from paysift.streaming import jobs, topics
+from paysift.streaming import jobs, patterns, topics
 
 
 def _as_stream(path: str) -> str:
@@ -145,3 +146,33 @@ FRAUD_RATE_ALERTS_SQL = (
     "count(*) FILTER (WHERE is_fraud = 1) AS fraud_count, "
     "count(*) FILTER (WHERE is_fraud = 1) / 300.0 AS fraud_per_second FROM ad_events GROUP BY 1, 2 "
     "HAVING count(*) FILTER (WHERE is_fraud = 1) / 300.0 > 100")
+
+
+def stream_payment_retries(spark: SparkSession, data_dir: str, window: float = 600, path: str | None = None) -> DataFrame:
+    """Declined payments of the payment stream, each with the user's next attempt within ``window`` seconds.
+
+    The checkpoint and the log of first records in ``path`` keep progress and open declines. A later run with the
+    same ``path`` goes on from there and stores the matches anew.
+    """
+    base = path or work_path(spark, "payment_retries")
+    payments = spark.readStream.schema(PAYMENTS).parquet(_as_stream(table_path(data_dir, "payments")))
+    first = patterns.first_payment_records(payments)
+    jobs.run_update_log(first, base + "/first_records", base + "/checkpoint", available_now=True).awaitTermination()
+    known = jobs.latest_from_log(spark, base + "/first_records", ["transaction_id"], first.schema)
+    matches = patterns.payment_retries(known, window)
+    matches.write.mode("overwrite").parquet(base + "/retries")
+    return spark.read.schema(matches.schema).parquet(base + "/retries")
+
+
+def fraud_incidents(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (100, 0.01), path: str | None = None) -> DataFrame:
+    """One alert per time in which fraud-labelled clicks stay above a rate per second for five minutes or longer.
+
+    Counts per minute are kept in ``path`` together with the checkpoint, so incidents that were open when a
+    run ended go on in the next one.
+    """
+    base = path or work_path(spark, "fraud_incidents")
+    minutes = patterns.fraud_minutes(click_stream(spark, data_dir))
+    jobs.run_update_log(minutes, base + "/minutes", base + "/checkpoint", available_now=True).awaitTermination()
+    alerts = patterns.fraud_incidents(jobs.latest_from_log(spark, base + "/minutes", ["minute"], minutes.schema), thresholds)
+    alerts.write.mode("overwrite").parquet(base + "/alerts")
+    return spark.read.schema(alerts.schema).parquet(base + "/alerts")

@@ -68,6 +68,12 @@ def _replace_emptied(spark: SparkSession, name: str, kept: DataFrame, touched: D
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(batch))
 
 
+def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, touched: DataFrame) -> None:
+    """Make ``rows`` all that the partitions listed in ``touched`` hold; partitions without rows are dropped."""
+    parts = _partition_columns(spark, name)
+    _replace_emptied(spark, name, rows, stored_rows(spark, touched.select(*parts).distinct()), parts)
+
+
 def update_rows(spark: SparkSession, name: str, condition: Column | str,
                 assignments: Mapping[str, Column | str]) -> None:
     """Assign new values where ``condition`` is true; every value is computed from the old row.
