@@ -1,8 +1,8 @@
 """Surrogates for personal data: keyed stand-ins of the same kind and format.
 
-Mail addresses, phone numbers, payment cards, social security numbers, IBANs, IPv4
-addresses and names after a title are found, and in the same document these names
-without a title too. The same entity always gets the same surrogate, and different
+Mail addresses, phone numbers, payment cards, social security numbers, IBANs, IPv4 and IPv6
+addresses and names after a title or with a common given name are found, and in the
+same document these names by themselves too. The same entity always gets the same surrogate, and different
 entities get different ones; only the ending of a given name follows the gender that
 the titles in its document tell. Numbers are enciphered within
 their own range, so that no two can meet. Names and mail addresses are spelt in
@@ -32,10 +32,25 @@ TITLES = {
     "": ["Dr", "Prof", "Mx"],
 }
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+#: Common given names that are no words or places, by gender. A surname after one makes it a person's name without a title.
+GIVEN_NAMES = {
+    "f": ["Alice", "Amelia", "Anna", "Anne", "Barbara", "Camille", "Carmen", "Catherine", "Claudia", "Elena", "Elizabeth", "Emily",
+          "Emma", "Hannah", "Helen", "Ingrid", "Isabel", "Jane", "Jennifer", "Jessica", "Julia", "Karen", "Katharina", "Laura",
+          "Linda", "Lucia", "Margaret", "Maria", "Marie", "Martina", "Mary", "Monika", "Nancy", "Nicole", "Olivia", "Patricia",
+          "Petra", "Sabine", "Sandra", "Sarah", "Sofia", "Sophie", "Susan", "Teresa", "Ursula", "Анна", "Елена", "Мария", "Ольга"],
+    "m": ["Alexander", "Andreas", "Andrew", "Anthony", "Antonio", "Benjamin", "Carlos", "Christopher", "Daniel", "David", "Edward",
+          "Felix", "Fernando", "Friedrich", "George", "Hans", "Heinrich", "Henry", "Jacques", "James", "Javier", "Jean", "John",
+          "Joseph", "Juan", "Jürgen", "Klaus", "Luis", "Matthew", "Michael", "Miguel", "Nicolas", "Oliver", "Pablo", "Paul", "Peter",
+          "Philippe", "Pierre", "Richard", "Robert", "Stefan", "Stephen", "Thomas", "William", "Wolfgang", "Иван", "Михаил", "Сергей"],
+}
+GENDER |= {name: gender for gender, names in GIVEN_NAMES.items() for name in names}
 #: Letters of surrogate words, and the endings of given names by gender.
 LETTERS = {"latin": ("bdfgklmnprstvz", "aeiou", {"f": "a", "m": "n", "": "i"}),
            "cyrillic": ("бвгдзклмнпрстф", "аеиоу", {"f": "а", "m": "н", "": "и"})}
-SYLLABLES = 4
+#: Enough that hundreds of thousands of names rarely meet, so that words stay the same when others join them.
+SYLLABLES = 6
+#: Networks with a use of their own. An address in one gets another in the same.
+NETWORKS = [ipaddress.ip_network(n) for n in ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16", "127.0.0.0/8", "169.254.0.0/16", "100.64.0.0/10")]
 
 _UPPER = "[A-ZÀ-ÖØ-ÞЀ-Я]"
 _CAPITAL = rf"{_UPPER}[^\W\d_]*(?:[-'’](?![sS]\b)[^\W\d_]+)*"
@@ -43,14 +58,16 @@ ENTITY = re.compile(
     r"(?P<email>[A-Za-z0-9_%+'-]+(?:\.[A-Za-z0-9_%+'-]+)*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?<!\w)(?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?)(?!\w)"
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)"
+    r"|(?<![\w:.])(?P<ipv6>(?:[0-9A-Fa-f]{1,4}:){1,7}(?::?[0-9A-Fa-f]{1,4}){1,7})(?![\w:])"
     r"|(?<![\w.+-])(?P<card>\d{13,19}|\d{4}(?P<gap>[\x20-])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{4}[\x20-]\d{6}[\x20-]\d{5})(?![\w-])"
     r"|(?<![\w.-])(?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])"
     r"|(?<!\w)(?P<phone>\+1[\x20.-]?(?:\(\d{3}\)|\d{3})[\x20.-]?\d{3}[\x20.-]?\d{4}|\+\d{1,3}[\x20.-]?(?:\(\d{1,4}\)|\d{1,4})(?:[\x20.-]?\d{2,4}){2,4}"
     r"|\(\d{3}\)\x20?\d{3}[\x20.-]\d{4}|\d{3}[\x20.-]\d{3}[\x20.-]\d{4})(?![\w-])"
-    rf"|(?<!\w)(?P<title>{'|'.join(sorted(GENDER, key=len, reverse=True))})\.?\x20"
-    rf"(?P<name>{_CAPITAL}(?:\x20{_CAPITAL}){{0,2}})")
+    rf"|(?={_UPPER})(?<!\w)(?P<title>{'|'.join(sorted((t for own in TITLES.values() for t in own), key=len, reverse=True))})\.?\x20"
+    rf"(?P<name>{_CAPITAL}(?:\x20{_CAPITAL}){{0,2}})"
+    rf"|(?={_UPPER})(?<!\w)(?P<person>(?P<given>{'|'.join(n for own in GIVEN_NAMES.values() for n in own)})(?:\x20{_CAPITAL}){{1,2}})")
 _DIGITS = re.compile(r"\d\W{0,2}\d\W{0,2}\d")
-_BEFORE_NAME = [title + end for title in GENDER for end in (" ", ". ")]
+_BEFORE_NAME = re.compile(rf"(?={_UPPER})(?<!\w)(?:{'|'.join(GENDER)})\.?\x20")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -63,7 +80,12 @@ def luhn_digit(digits: str) -> str:
 
 
 def _network_kind(address: ipaddress.IPv4Address) -> tuple[bool, ...]:
-    return address.is_private, address.is_reserved, address.is_multicast
+    return address.is_global, address.is_reserved, address.is_multicast, any(address in n for n in NETWORKS)
+
+
+def _cased_like(word: str, old: str) -> str:
+    """``word`` in capitals or with a capital, as ``old`` is."""
+    return word.upper() if len(old) > 1 and old.isupper() else word.capitalize() if old[:1].isupper() else word
 
 
 def _with_digits(text: str, digits: str) -> str:
@@ -120,25 +142,45 @@ class Surrogates:
             letters.append(consonants[c] + vowels[v])
         return "".join(letters) + (endings[kind[5:]] if kind.startswith("given") else "")
 
+    def mail_address(self, text: str, mailbox: str, domain: str) -> str:
+        """An address with words, numbers, marks and capitals in the places of those in ``text``.
+
+        The first word is ``mailbox``, which no other address has; where there is none, it goes in front.
+        """
+        local, host = text.split("@")
+        parts, first = [], True
+        for part in re.findall(r"[A-Za-z]+|\d+|[^A-Za-z\d]+", local):
+            if part.isdigit():
+                part = self.digits(part, "mail" + text.lower())
+            elif part.isalpha():
+                word = mailbox if first else self.word("mailword", part.lower())[:max(2, len(part) // 2 * 2)]
+                part, first = _cased_like(word, part), False
+            parts.append(part)
+        return f"{mailbox if first else ''}{''.join(parts)}@{_cased_like(domain + '.example', host) if host.isupper() else domain + '.example'}"
+
     def replace(self, entity: Entity) -> str:
         """The surrogate for an entity."""
         kind, text = entity.kind, entity.text
         if kind in ("email", "name"):
             words = [self.word(*part) for part in entity.parts]
             if kind == "email":
-                local, domain = words
-                number = re.search(r"(?<=[._-])\d+$|\d+$", text.split("@")[0])
-                tail = "." + self.digits(number[0], "mail" + text.lower()) if number else ""
-                return f"{local}{tail}@{domain}.example"
-            return " ".join(w.upper() if len(old) > 1 and old.isupper() else w.capitalize()
-                            for w, old in zip(words, text.split(" ")))
+                return self.mail_address(text, *words)
+            return " ".join(_cased_like(w, old) for w, old in zip(words, text.split(" ")))
         digits = re.sub(r"\D", "", text)
         if kind == "ip":
             new = old = ipaddress.ip_address(text)
+            for network in NETWORKS:
+                if old in network:
+                    begin, bits = int(network.network_address), 32 - network.prefixlen
+                    return str(ipaddress.ip_address(begin + self.shuffle(int(old) - begin, 1 << bits // 2, str(network))))
             while True:
                 new = ipaddress.ip_address(self.shuffle(int(new), 1 << 16, kind))
                 if _network_kind(new) == _network_kind(old):
                     return str(new)
+        if kind == "ipv6":  # the first 16 bits tell what an address is for
+            top, rest = divmod(int(ipaddress.ip_address(text)), 1 << 112)
+            new = str(ipaddress.IPv6Address((top << 112) + self.shuffle(rest, 1 << 56, kind)))
+            return new.upper() if text.isupper() else new
         if kind == "card":
             new = digits[0] + self.digits(digits[1:-1], kind)
             return _with_digits(text, new + luhn_digit(new))
@@ -156,6 +198,11 @@ def is_entity(kind: str, text: str) -> bool:
     if kind == "card":
         digits = re.sub(r"\D", "", text)
         return luhn_digit(digits[:-1]) == digits[-1]
+    if kind == "ipv6":
+        try:
+            return int(ipaddress.IPv6Address(text)) > 1
+        except ValueError:
+            return False
     return kind != "ip" or all(int(part) < 256 and str(int(part)) == part for part in text.split("."))
 
 
@@ -194,12 +241,15 @@ def _untitled(names: Iterable[str]) -> tuple[re.Pattern, list[str]]:
 
 def find_entities(text: str | None) -> list[Entity]:
     """All entities of a text, in order."""
-    if not text or not ("@" in text or _DIGITS.search(text) or any(t in text for t in _BEFORE_NAME)):
+    if not text or not ("@" in text or _DIGITS.search(text) or _BEFORE_NAME.search(text)):
         return []
     found, titled = [], []
     for m in ENTITY.finditer(text):
-        kind = "name" if m["name"] else m.lastgroup
-        if is_entity(kind, m[kind]):
+        kind = "name" if m["name"] else "person" if m["person"] else m.lastgroup
+        if kind == "person":
+            found.append(Entity("name", *m.span(kind), m[kind], []))
+            titled.append((m["given"], m[kind].lower()))
+        elif is_entity(kind, m[kind]):
             parts = [("mailbox", m[kind].lower()), ("domain", m[kind].lower().split("@")[1])] if kind == "email" else []
             found.append(Entity(kind, *m.span(kind), m[kind], parts))
             if kind == "name":

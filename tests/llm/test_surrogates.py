@@ -51,7 +51,7 @@ def test_other_text_stays(replaced):
 
 def test_one_entity_has_one_surrogate_in_every_format(replaced):
     first, second = re.findall(r"\S+@\S+\.example", replaced[0].text)
-    assert first == second
+    assert first.islower() and second == first.upper().replace("@" + first.upper().split("@")[1], "@" + first.split("@")[1])
     digits = [re.sub(r"\D", "", p)[-10:] for p in re.findall(r"\+1 \(\d{3}\) \d{3}-\d{4}|\d{3}-\d{3}-\d{4}(?=\.$)", replaced[0].text)]
     assert len(digits) == 2 and digits[0] == digits[1]
     cards = re.findall(r"\d{16}|\d{4}-\d{4}-\d{4}-\d{4}", replaced[1].text)
@@ -103,3 +103,26 @@ def test_keys_nulls_and_empty_tables(spark):
     assert one[0] == one[1] != two[0]
     assert replace_personal_data(docs.limit(0), "a").count() == 0
     assert find_entities(None) == []
+
+
+def test_formats_and_networks_are_kept():
+    surrogates = Surrogates("k")
+
+    def replaced(text):
+        return [surrogates.replace(e) for e in find_entities(text)]
+
+    for prefix, text in [("10.", "10.0.0.1"), ("192.168.", "192.168.7.9"), ("127.", "127.0.0.1"), ("169.254.", "169.254.1.1"), ("fe80:", "fe80::1ff:fe23:4567:890a"),
+                         ("2001:", "2001:db8::8a2e:370:7334"), ("FD12:", "FD12:3456:789A:1::1")]:
+        found, = replaced(f"host {text}, up")
+        assert found.startswith(prefix) and found != text
+    assert 16 <= int(replaced("172.20.1.1")[0].split(".")[1]) < 32
+    small, capital, shouted = (replaced(m)[0] for m in ("jane.smith_7@ex.com", "Jane.Smith_7@ex.com", "JANE.SMITH_7@ex.com"))
+    assert re.fullmatch(r"[a-z]+\.[a-z]+_\d@[a-z]+\.example", small)
+    assert re.fullmatch(r"[A-Z][a-z]+\.[A-Z][a-z]+_\d@[a-z]+\.example", capital) and small == capital.lower() == shouted.lower() != shouted
+    assert not find_entities("At 12:30:45 std::string was 1:2:3, and ::1 is here.")
+
+
+def test_names_with_a_common_given_name_need_no_title():
+    found = find_entities("Jane Smith wrote to John Brown; Smith and Brown met Brown's wife in Jane Austen House. Mary had a lamb.")
+    assert [e.text for e in found] == ["Jane Smith", "John Brown", "Smith", "Brown", "Brown", "Jane Austen House"]
+    assert found[0].parts[0] == ("givenf", "jane") and found[1].parts[0] == ("givenm", "john")
