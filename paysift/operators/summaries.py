@@ -8,6 +8,7 @@ per task, not its whole share of the data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,35 +52,28 @@ def daily_metrics(payments: DataFrame) -> DataFrame:
 def quality_report(payments: DataFrame, merchants: DataFrame, users: DataFrame) -> DataFrame:
     """One row of data-quality counts over all stored payment rows.
 
-    Identical rows are first collapsed into one row with a copy count (a
-    partial aggregate, so re-sent copies merge before the shuffle); orphan
-    keys come from left joins of those rows to the unique dimension keys, which
-    Spark can split where one merchant or user is hot,
-    and a single global aggregate weights every check by the copy count.
+    Each check is an aggregate over the few columns it needs, so no whole row is shuffled. Rows that agree
+    in transaction and recording time are copies. Unknown merchants and users are found among the
+    counts per merchant and per user, in which a hot one is a single row.
     """
     norm = F.upper(rules.strip_controls("status"))
     norm = F.when(norm == "COMPLETE", F.lit("COMPLETED")).otherwise(norm)
-    copies = payments.groupBy(*payments.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    m_keys = merchants.select(F.col("merchant_id").alias("_m_id"))
-    u_keys = users.select(F.col("user_id").alias("_u_id"))
-    p = copies.join(m_keys, copies["merchant_id"] == m_keys["_m_id"], "left")
-    p = p.join(u_keys, p["user_id"] == u_keys["_u_id"], "left")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, F.col("_copies")).otherwise(0)).cast("long")
-
-    return p.agg(
-        F.sum("_copies").cast("long").alias("row_count"),
-        F.count_distinct("transaction_id").alias("distinct_transactions"),
-        F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows"),
-        weighted(F.col("merchant_id").isNull()).alias("null_merchant"),
-        weighted(F.col("merchant_id").isNotNull() & F.col("_m_id").isNull()).alias("orphan_merchant"),
-        weighted(F.col("user_id").isNull()).alias("null_user"),
-        weighted(F.col("user_id").isNotNull() & F.col("_u_id").isNull()).alias("orphan_user"),
-        weighted(~F.coalesce(norm.isin(*rules.KNOWN_STATUSES), F.lit(False))).alias("unknown_status"),
-        weighted(F.col("amount").isNull()).alias("null_amount"),
-        weighted(F.col("amount") <= 0).alias("non_positive_amount"),
-    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in (
+    rows = payments.agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("merchant_id").isNull()).alias("null_merchant"), F.count_if(F.col("user_id").isNull()).alias("null_user"),
+        F.count_if(~F.coalesce(norm.isin(*rules.KNOWN_STATUSES), F.lit(False))).alias("unknown_status"),
+        F.count_if(F.col("amount").isNull()).alias("null_amount"), F.count_if(F.col("amount") <= 0).alias("non_positive_amount"))
+    versions = payments.groupBy("transaction_id", "created_at").agg((F.count("*") - 1).alias("copies"))
+    repeated = versions.groupBy("transaction_id").agg(F.sum("copies").alias("copies")).agg(
+        F.count("transaction_id").alias("distinct_transactions"), F.sum("copies").alias("repeated_rows"))
+
+    def orphans(dimension: DataFrame, key: str, name: str) -> DataFrame:
+        counts = payments.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+        return counts.join(dimension.select(key), key, "left_anti").agg(F.sum("n").alias(name))
+
+    parts = [rows, repeated, orphans(merchants, "merchant_id", "orphan_merchant"), orphans(users, "user_id", "orphan_user")]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return together.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in (
         "row_count", "distinct_transactions", "repeated_rows", "null_merchant", "orphan_merchant",
         "null_user", "orphan_user", "unknown_status", "null_amount", "non_positive_amount")])
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.operators import merchants as ops
 from paysift.schemas import MERCHANTS
 from paysift.session import work_path
+from paysift.operators.similarity import similar_names
 from paysift.sources.tables import load
 
 
@@ -41,3 +42,8 @@ MERCHANT_HISTORY_SQL = (
     "SELECT *, lead(valid_from) OVER (PARTITION BY merchant_id ORDER BY valid_from ASC NULLS FIRST) AS valid_to, "
     "lead(valid_from) OVER (PARTITION BY merchant_id ORDER BY valid_from ASC NULLS FIRST) IS NULL AS is_current "
     "FROM v")
+
+
+def similar_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each merchant name the most similar other one, if they share at least half of their parts."""
+    return similar_names(load(spark, data_dir, "merchants"))
