@@ -11,6 +11,7 @@ from paysift.llm import (collocations, line_copies, main_text, mixing, near_copi
                          secret_scan, sharding, surrogates)
 from paysift.llm.stored import stored
 from paysift.operators.sequences import running_total
+from paysift.session import work_path
 from paysift.sources.tables import load
 
 #: Names the environment variable with the secret that surrogates are keyed by.
@@ -62,8 +63,9 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document."""
-    return sharding.assign_shards(load(spark, data_dir, "documents"))
+    """All documents written in shards; returns the shard that holds each one."""
+    shards = sharding.write_shards(load(spark, data_dir, "documents"), work_path(spark, "shards"))
+    return shards.select("doc_id", "text_bytes", "shard", "depth", "shard_bytes")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

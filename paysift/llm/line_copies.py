@@ -16,25 +16,32 @@ from pyspark.sql import functions as F
 
 from paysift.llm.stored import stored
 
-#: Shorter units repeat by chance and stay.
-LEAST_WORDS = 4
+#: Shorter sentences repeat by chance and stay, as do lines that also have fewer characters than the second number.
+LEAST_WORDS, LEAST_CHARS = 4, 12
 
 #: Ends a sentence, whatever follows, so that equal lines have equal sentences.
-_SENTENCE_END = re.compile(r"[.!?…][\"'”’»)\]]*(\s+)")
+_SENTENCE_END = re.compile(r"[.!?…][\"'”’»)\]]*(\s+)|[。！？][”’」』）]*()(?=.)")
+#: Characters of scripts without spaces between words. Two of them count as a word.
+_UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]")
 
 UNITS = "doc_id bigint, digest binary, start int, end int, gap int"
 REMOVED = "array<struct<start:int,end:int>>"
 _REMOVED = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
+def _words(text: str) -> int:
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)) // 2)
+
+
 def _sentences(unit: str, least_words: int) -> Iterator[tuple[int, int, int]]:
     """Start, end and following white space from each sentence on, over as many as reach ``least_words``."""
     found, start = [], 0
     for mark in _SENTENCE_END.finditer(unit):
-        found.append((start, mark.start(1), mark.end() - mark.start(1), len(unit[start:mark.start(1)].split())))
+        end = mark.start(mark.lastindex)
+        found.append((start, end, mark.end() - end, _words(unit[start:end])))
         start = mark.end()
     if found and start < len(unit):
-        found.append((start, len(unit), 0, len(unit[start:].split())))
+        found.append((start, len(unit), 0, _words(unit[start:])))
     for first, (start, *_) in enumerate(found):
         last, words = first, found[first][3]
         while words < least_words and last + 1 < len(found):
@@ -45,7 +52,7 @@ def _sentences(unit: str, least_words: int) -> Iterator[tuple[int, int, int]]:
 
 
 def text_units(docs: DataFrame, separator: str = "\n", least_words: int = LEAST_WORDS) -> DataFrame:
-    """Every unit of at least ``least_words`` words: digest, character offsets, and the ``gap`` after it that goes along."""
+    """Every unit of at least ``least_words`` words or, if it is a whole line, ``LEAST_CHARS`` characters: digest, character offsets, and the ``gap`` after it that goes along."""
 
     def run(batches):
         for batch in batches:
@@ -54,9 +61,9 @@ def text_units(docs: DataFrame, separator: str = "\n", least_words: int = LEAST_
                 at = 0
                 for unit in (text.as_py() or "").split(separator):
                     for start, end, gap in [(0, len(unit), len(separator)), *_sentences(unit, least_words)]:
-                        words = unit[start:end].casefold().split()
-                        if len(words) >= least_words:
-                            digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+                        normal = " ".join(unit[start:end].casefold().split())
+                        if len(normal) >= LEAST_CHARS or _words(normal) >= least_words:
+                            digest = hashlib.blake2b(normal.encode("utf-8", "surrogatepass"), digest_size=16).digest()
                             rows.append((doc_id, digest, at + start, at + end, gap))
                     at += len(unit) + len(separator)
             columns = list(zip(*rows)) or [[]] * 5
@@ -98,7 +105,7 @@ def remove_repeated_units(docs: DataFrame, separator: str = "\n", least_words: i
 
     Returns ``doc_id``, ``text`` and ``removed``: ``start`` and ``end`` of each removed unit
     as character offsets in the original text. Units are compared by their words in
-    lower case; those under ``least_words`` words stay. A removed line takes the separator after it
+    lower case; short ones stay, see ``LEAST_WORDS``. A removed line takes the separator after it
     along, and a sentence the white space up to the next one in its line. Texts without copies stay as they are, nulls too. Rows that repeat a
     ``doc_id`` count as one document and lose the same spans; so do rows without an id.
     """

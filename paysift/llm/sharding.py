@@ -46,27 +46,43 @@ def _directory(rows: DataFrame, depth: int, to: int, shard_bytes: int) -> DataFr
 
 
 def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """The shard of every document, so that the texts of a shard fit into ``shard_bytes``.
+    """``docs`` with the shard of every document, so that the texts of a shard fit into ``shard_bytes``.
 
-    Returns a row per row of ``docs``: ``doc_id``, ``text_bytes`` (UTF-8; 0 for null),
-    ``shard`` (the hash prefix as binary digits, empty if everything fits into one),
-    ``depth`` (its bits) and ``shard_bytes``. The result depends on ids and texts alone, not
-    on how the table is stored. A text over the limit gets a shard of its own, as do rows
+    Adds ``text_bytes`` (UTF-8; 0 for null), ``shard`` (the hash prefix as binary digits, ``all`` if everything
+    fits into one), ``depth`` (its bits) and ``shard_bytes``; older columns of these names are replaced. The result
+    depends on ids and texts alone, not on how the table is stored. A text over the limit gets a shard of its own, as do rows
     that repeat both id and text; nothing else exceeds the limit. Null ids are hashed too.
+
+    Only hashes and sizes are grouped. The texts meet the finished directory, which has a few
+    entries per shard.
     """
-    rows = stored(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("text_bytes"),
-                              _hash().alias("hash")), "document-sizes")
-    done, depth = None, 0
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    rows = stored(docs.select(size.alias("text_bytes"), _hash().alias("hash")), "document-sizes")
+    kept = [c for c in docs.columns if c not in ("text_bytes", "shard", "depth", "shard_bytes")]
+    longest = max(map(len, docs.columns))
+    hashed, found, cell, entry = (name.ljust(longest + 1, "_") for name in ("hash", "found", "cell", "entry"))  # longer than any name in use
+    none = F.lit(None).cast("struct<depth:int,prefix:bigint,shard_bytes:bigint>")
+    placed, depth = docs.select(*kept, size.alias("text_bytes"), _hash().alias(hashed), none.alias(found)), 0
     while True:
         total = rows.agg(F.sum("text_bytes")).first()[0] or 0
         to = min(BITS, depth + SPARE_BITS + math.ceil(math.log2(1 + total / shard_bytes)))
-        entries = stored(_directory(rows, depth, to, shard_bytes), "shard-directory")
-        found = rows.withColumn("cell", F.shiftright("hash", BITS - to)).join(entries, "cell", "left")
-        closed = found.filter("depth IS NOT NULL").select(
-            "doc_id", "text_bytes", F.expr("IF(depth = 0, '', lpad(bin(prefix), depth, '0'))").alias("shard"),
-            "depth", "shard_bytes")
-        done = closed if done is None else done.union(closed)
-        rows = stored(found.filter("depth IS NULL").select("doc_id", "text_bytes", "hash"), "oversized-prefixes")
+        entries = stored(_directory(rows, depth, to, shard_bytes), "shard-directory").select(
+            F.col("cell").alias(cell), F.struct(F.col("depth").cast("int").alias("depth"), "prefix", "shard_bytes").alias(entry))
+        placed = placed.join(entries, F.shiftright(hashed, BITS - to) == F.col(cell), "left").withColumn(
+            found, F.coalesce(found, entry)).drop(cell, entry)
+        rows = stored(rows.join(entries, F.shiftright("hash", BITS - to) == F.col(cell), "left_anti"), "oversized-prefixes")
         if rows.isEmpty():
-            return done
+            break
         depth = to
+    name = F.expr(f"IF({found}.depth = 0, 'all', lpad(bin({found}.prefix), {found}.depth, '0'))")
+    return placed.select(*kept, "text_bytes", name.alias("shard"), f"{found}.depth", f"{found}.shard_bytes")
+
+
+def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Replace the folder ``path`` by ``docs``, a folder with one file per shard, and read it back.
+
+    See ``assign_shards`` for the shards and the columns that they add. All columns of ``docs`` are stored.
+    """
+    table = assign_shards(docs, shard_bytes)
+    table.repartition("shard").write.mode("overwrite").partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(table.schema).parquet(path).select(table.columns)
