@@ -10,6 +10,7 @@ trie at once, a word at a time.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -217,45 +218,67 @@ class DoubleArray:
         return state, bases
 
 
-def _trie(phrases: list) -> tuple[dict[bytes, int], DoubleArray, np.ndarray]:
-    """Symbols of words (and of languages, as words after a break), the trie, and the phrases' hashes."""
-    names: dict[bytes, int] = {}
-    rows = np.zeros((len(phrases), MOST_WORDS + 1), np.int64)
-    for k, (_, lang, phrase) in enumerate(phrases):
-        for column, word in enumerate([_BREAK + lang.encode(), *phrase.encode().split(b" ")]):
-            rows[k, column] = names.setdefault(word, len(names) + 1)
-    return names, DoubleArray(rows), np.array([p[0] for p in phrases], np.int64)
+class PhraseTrie:
+    """A double-array trie of phrases, each under its language.
+
+    Words are numbered, and every number is written as two digits of one alphabet. With this few
+    symbols, the children of most nodes fit between those of others.
+    """
+
+    def __init__(self, langs: list[str], phrases: list[str]):
+        words = [[_BREAK + lang.encode(), *phrase.encode().split(b" ")] for lang, phrase in zip(langs, phrases)]
+        self.numbers = {word: k for k, word in enumerate(dict.fromkeys(w for own in words for w in own))}
+        self.digit = math.isqrt(len(self.numbers)) + 1
+        rows = np.zeros((len(words), 2 * MOST_WORDS + 2), np.int32)
+        for k, own in enumerate(words):
+            rows[k, :2 * len(own)] = self.digits([self.numbers[w] for w in own]).ravel()
+        self.array = DoubleArray(rows)
+
+    def digits(self, numbers: list[int]) -> np.ndarray:
+        """Two symbols for each number, both 0 for -1."""
+        table = np.array(numbers, np.int64)
+        return np.where(table[:, None] < 0, 0, np.stack([table // self.digit, table % self.digit], axis=1) + 1)
+
+    def follow(self, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the states a word leads on from, and to which ones; ``symbols`` holds its digits for each."""
+        every = np.arange(len(state))
+        for symbol in symbols.T:
+            reached = self.array.base[state] + symbol[every]
+            goes_on = (symbol[every] > 0) & (self.array.check[reached] == state)
+            every, state = every[goes_on], reached[goes_on]
+        return every, state
+
+    def count(self, lang: str, codes: np.ndarray, words: list[bytes], counts: np.ndarray) -> None:
+        """Add to ``counts``, by state, how often the phrases of ``lang`` occur in a text of numbered words."""
+        _, start = self.follow(np.zeros(1, np.int64), self.digits([self.numbers.get(_BREAK + lang.encode(), -1)]))
+        if not len(start):
+            return
+        known = self.digits([-1, *(self.numbers.get(w, -1) for w in words[1:])])
+        text = np.concatenate([codes, np.zeros(MOST_WORDS, codes.dtype)])
+        at = np.flatnonzero(known[codes, 0])
+        state = np.full(len(at), start[0])
+        for depth in range(MOST_WORDS):
+            every, state = self.follow(state, known[text[at + depth]])
+            at = at[every]
+            counts += np.bincount(state, minlength=len(counts))
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Exact occurrences ``n`` in ``texts`` of each of ``phrases`` (``hash``, ``lang``, ``phrase``), by ``hash``."""
     tries, total = 1 + phrases.count() // TRIE_PHRASES, None
     for part in range(tries):
-        own = phrases.filter(F.pmod("hash", F.lit(tries)) == part).select("hash", "lang", "phrase").collect()
-        if not own:
+        own = phrases.filter(F.pmod("hash", F.lit(tries)) == part).select("hash", "lang", "phrase").toArrow()
+        if not len(own):
             continue
-        shared = texts.sparkSession.sparkContext.broadcast(_trie(sorted(own)))
+        trie = PhraseTrie(own["lang"].to_pylist(), own["phrase"].to_pylist())
+        shared = texts.sparkSession.sparkContext.broadcast((trie, own["hash"].to_numpy()))
 
         def run(batches, shared=shared):
-            names, trie, hashes = shared.value
-            counts = np.zeros(len(trie.base), np.int64)
-            for lang, joined in joined_texts(batches):
-                start = trie.base[0] + names.get(_BREAK + lang.encode(), 0)
-                if start == trie.base[0] or trie.check[start] != 0:
-                    continue
-                codes, words = numbered_words(joined)
-                symbols = np.fromiter((names.get(w, 0) for w in words), np.int64, len(words))
-                symbols[0] = 0
-                text = np.concatenate([symbols[codes], np.zeros(MOST_WORDS, np.int64)])
-                at = np.flatnonzero(text)
-                state = np.full(len(at), start)
-                for depth in range(MOST_WORDS):
-                    symbol = text[at + depth]
-                    reached = trie.base[state] + symbol
-                    goes_on = (symbol > 0) & (trie.check[reached] == state)
-                    at, state = at[goes_on], reached[goes_on]
-                    counts += np.bincount(state, minlength=len(counts))
-            found = counts[trie.ends]
+            trie, hashes = shared.value
+            counts = np.zeros(len(trie.array.base), np.int64)
+            for lang, text in joined_texts(batches):
+                trie.count(lang, *numbered_words(text), counts)
+            found = counts[trie.array.ends]
             yield pa.RecordBatch.from_arrays([pa.array(hashes[found > 0]), pa.array(found[found > 0])], ["hash", "n"])
 
         counted = texts.mapInArrow(run, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
