@@ -157,3 +157,28 @@ def oversample_fraud(clean: DataFrame, factor: int = 5) -> DataFrame:
     """
     copies = F.when(F.col("is_fraud") == 1, F.sequence(F.lit(1), F.lit(factor))).otherwise(F.array(F.lit(1)))
     return clean.select("*", F.explode(copies).alias("copy"))
+
+
+def undersample_clicks(clicks: DataFrame, seed: int = 0) -> DataFrame:
+    """All clicks of the smaller class, fraud or not, and equally many of the larger one, drawn at random.
+
+    Every click draws a number that only depends on its ``event_id`` and ``seed``, and the lowest
+    numbers win. Counts by the numbers' leading bits tell where the last winners are, so only
+    clicks that share those bits are sorted. Without clicks of one class the result is empty.
+    """
+    drawn = (clicks.where("is_fraud IN (0, 1)").withColumn("_draw", F.xxhash64("event_id", F.lit(seed)))
+             .withColumn("_part", F.shiftrightunsigned("_draw", 48)))
+    counts: dict[int, dict[int, int]] = {0: {}, 1: {}}
+    for row in drawn.groupBy("is_fraud", "_part").count().collect():  # at most 2 x 65,536 counts
+        counts[row["is_fraud"]][row["_part"]] = row["count"]
+    larger = max(counts, key=lambda label: sum(counts[label].values()))
+    left, last = sum(counts[1 - larger].values()), 0
+    for last in sorted(counts[larger]):
+        if counts[larger][last] > left:
+            break
+        left -= counts[larger][last]
+    else:
+        last += 1
+    of_larger = F.col("is_fraud") == larger
+    final = drawn.where(of_larger & (F.col("_part") == last)).orderBy("_draw", "event_id").limit(left)
+    return drawn.where(~of_larger | (F.col("_part") < last)).union(final).select(*AD_EVENT_COLUMNS)

@@ -95,6 +95,13 @@ BALANCE_CLASSES_SQL = ("WITH c AS (" + CLEAN_CLICKS_SQL + ") SELECT event_id, is
                        "CASE WHEN is_fraud = 1 THEN 5.0 ELSE 1.0 END AS weight FROM c")
 
 
+def undersample_clicks(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Training clicks with as many of the larger class as the smaller one has."""
+    clean = checkpointed(_clean(spark, data_dir))
+    training = clicks.chronological_split(clean).where("split = 'train'").select("event_id")
+    return clicks.undersample_clicks(checkpointed(clean.join(training, "event_id")), seed)
+
+
 def _fit(spark: SparkSession, data_dir: str, path: str):
     rows, stats, index = model.prepare(_clean(spark, data_dir))
     rows = checkpointed(rows)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from paysift.functions import rules
+from paysift.operators import accounts, summaries
 from paysift.operators import payments as ops
-from paysift.operators import summaries
 from paysift.schemas import PAYMENT_COLUMNS
 from paysift.sources.tables import load
 
@@ -617,6 +617,11 @@ LOWERCASE_TEXT_SQL = ("SELECT merchant_id, merchant_name, lower(replace(merchant
                       "AS merchant_name_lower FROM merchants")
 
 
+def linked_accounts(spark: SparkSession, data_dir: str, window_seconds: int = 86400) -> DataFrame:
+    """Groups of users who pay from the same devices within a day of each other."""
+    return accounts.linked_accounts(ops.current_versions(load(spark, data_dir, "payments")), window_seconds)
+
+
 def payment_index(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                   path: str | None = None, table: str | None = None, keep_inactive: bool = False,
                   filter_declined: bool = True) -> DataFrame:

@@ -92,9 +92,9 @@ def stream_fraud_signals(spark: SparkSession, data_dir: str, path: str | None =
     """
     base = path or work_path(spark, "fraud_signals")
     signals = jobs.fraud_signals(topic_records(spark, data_dir), load(spark, data_dir, "merchants"))
-    query = jobs.run_update_log(signals, base + "/signals", base + "/checkpoint", available_now=True)
+    query = jobs.publish_fraud_signals(signals, base + "/signals", base + "/checkpoint", available_now=True)
     query.awaitTermination()
-    return jobs.latest_from_log(spark, base + "/signals", ["key"], signals.schema).where("value IS NOT NULL").drop("key", "value")
+    return jobs.latest_from_log(spark, base + "/signals", ["key"], signals.schema).where("value IS NOT NULL").drop("key", "value", "records")
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,14 @@ def run_update_log(aggregated: DataFrame, log_path: str, checkpoint: str,
     return _start(writer, available_now)
 
 
+def _read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(log_path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
 def latest_from_log(spark: SparkSession, log_path: str, keys: Sequence[str],
                     schema: T.StructType) -> DataFrame:
     """Current value of every group: its row from the latest batch that changed it.
@@ -81,33 +89,33 @@ def latest_from_log(spark: SparkSession, log_path: str, keys: Sequence[str],
     ``schema`` is the aggregate's schema; a log without any batch yet reads
     as an empty table.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(log_path)
-    except AnalysisException:
-        log = spark.createDataFrame([], full)
+    log = _read_log(spark, log_path, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
     return log.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_batch")
 
 
-def first_message_per_id(records: DataFrame) -> DataFrame:
-    """Streaming aggregate keeping, per tx_id, the earliest record (timestamp, partition, offset)."""
+def first_message_per_id(records: DataFrame, with_records: bool = False) -> DataFrame:
+    """Streaming aggregate keeping, per tx_id, the earliest record (timestamp, partition, offset).
+
+    ``with_records`` adds how many records of the id came so far, as ``records``.
+    """
     decoded = decode_records(records).where(F.col("tx_id").isNotNull())
     others = [c for c in MESSAGE_COLUMNS if c != "tx_id"]
     first = F.min(F.struct("timestamp", "partition", "offset", *others)).alias("_first")
-    return decoded.groupBy("tx_id").agg(first).select(
-        "tx_id", "_first.partition", "_first.offset", "_first.timestamp", *[F.col("_first." + c) for c in others])
+    return decoded.groupBy("tx_id").agg(first, F.count(F.lit(1)).alias("records")).select(
+        "tx_id", "_first.partition", "_first.offset", "_first.timestamp", *[F.col("_first." + c) for c in others],
+        *(["records"] if with_records else []))
 
 
 def fraud_signals(records: DataFrame, merchants: DataFrame) -> DataFrame:
     """Streaming screen of each transaction's earliest record, with the message to publish.
 
-    ``key`` is the transaction id and ``value`` the signal as JSON. A NULL value withdraws an
-    earlier signal, when an earlier record arrives late and is not suspicious. An unknown
-    merchant has no risk, but status and reason can still flag the payment.
+    ``key`` is the transaction id and ``value`` the signal as JSON, NULL if the payment is not
+    suspicious. An unknown merchant has no risk, but status and reason can still flag the payment.
+    ``records`` is the number of records of the transaction so far.
     """
     risks = merchants.select(F.col("merchant_id").alias("_merchant"), F.col("risk_score").alias("_risk"))
-    first = first_message_per_id(records)
+    first = first_message_per_id(records, with_records=True)
     screened = (first.join(risks, F.col("merchant_id") == F.col("_merchant"), "left")
                 .withColumn("amount", F.round(F.col("amount").try_cast("decimal(38,10)"), 2).try_cast("decimal(12,2)"))
                 .withColumn("status", rules.normalize_status("status"))
@@ -115,7 +123,24 @@ def fraud_signals(records: DataFrame, merchants: DataFrame) -> DataFrame:
     signal = [F.col("tx_id"), F.col("timestamp").alias("message_ts"), *map(F.col, (
         "user_id", "merchant_id", "amount", "status", "failure_reason", "risk_score"))]
     flagged = rules.fraud_flag("risk_score", "status", "failure_reason")
-    return screened.select(*signal, F.col("tx_id").alias("key"), F.when(flagged, F.to_json(F.struct(*signal))).alias("value"))
+    return screened.select(*signal, F.col("tx_id").alias("key"), F.when(flagged, F.to_json(F.struct(*signal))).alias("value"), "records")
+
+
+def publish_fraud_signals(signals: DataFrame, topic_path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Publish what ``fraud_signals`` finds, by batch; a batch that is repeated replaces its own messages.
+
+    Clean payments publish nothing. Only where an earlier batch published a signal, and an earlier
+    record arrived since that is not suspicious, a message without a value withdraws the signal.
+    """
+    write = _log_writer(topic_path)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sent = (_read_log(batch.sparkSession, topic_path, signals.schema).where((F.col("_batch") < batch_id) & F.col("value").isNotNull())
+                .select("key", F.lit(True).alias("_sent")).distinct())
+        changed = batch.where("value IS NOT NULL OR records > 1").join(sent, "key", "left")
+        write(changed.where("value IS NOT NULL OR _sent").select(*batch.columns), batch_id)
+
+    return _start(signals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish), available_now)
 
 
 def merchant_window_counts(records: DataFrame, window: str = "10 minutes") -> DataFrame:

@@ -135,3 +135,22 @@ def test_training_stores_model_preparation_and_metrics(spark, sf001):
     scaling = spark.read.parquet(path + "/scaling").first().asDict()
     assert {"click_cost_mean", "click_cost_sd", "reg_param"} <= set(scaling)
     assert spark.read.parquet(path + "/categories").select("feature").distinct().count() == 3
+
+
+def test_undersampling_draws_equally_many_of_both_classes(spark, odd, sf001):
+    for data in (odd, sf001):
+        clean = {r.event_id: r for r in jobs.clean_clicks(spark, data).collect()}
+        training = [clean[r.event_id] for r in jobs.chronological_split(spark, data).collect() if r.split == "train"]
+        fraud = {r for r in training if r.is_fraud == 1}
+        drawn = jobs.undersample_clicks(spark, data).collect()
+        smaller = min(len(fraud), len(training) - len(fraud))
+        assert 0 < smaller and len(drawn) == len(set(drawn)) == 2 * smaller and set(drawn) <= set(training)
+        assert sum(r.is_fraud for r in drawn) == smaller
+        assert set(jobs.undersample_clicks(spark, data).collect()) == set(drawn) != set(jobs.undersample_clicks(spark, data, seed=1).collect())
+
+
+def test_undersampling_needs_both_classes(spark, sf001):
+    clean = jobs.clean_clicks(spark, sf001)
+    assert ops.undersample_clicks(clean.where("is_fraud = 0")).count() == ops.undersample_clicks(clean.limit(0)).count() == 0
+    few = clean.where("is_fraud = 0").limit(3).union(clean.where("is_fraud = 1").limit(3))
+    assert ops.undersample_clicks(few.repartition(3)).count() == 6
