@@ -32,6 +32,8 @@ CHUNK_BYTES = 1 << 20
 MAP_BITS = 26
 #: Phrases in one trie, which bounds what is broadcast; each further trie is another pass over the texts.
 TRIE_PHRASES = 400_000
+#: Phrases whose counts travel in one row.
+COUNTED_TOGETHER = 512
 #: Free places that are tried for a node's children before they go behind all others.
 PLACES = 4096
 
@@ -150,14 +152,19 @@ def longer_phrases(texts: DataFrame, shorter: DataFrame, length: int, least_coun
             place = (prefix >> np.uint64(64 - MAP_BITS)).astype(np.int64)
             known = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) & (prefix != 0)
             at = np.flatnonzero(known[:-1] & known[1:])
-            hashes, first, counts = np.unique(_longer(prefix[at], single[at + length - 1]), return_index=True, return_counts=True)
+            _, first, counts = np.unique(_longer(prefix[at], single[at + length - 1]), return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v) for v in (hashes.view(np.int64), prefix[at[first]].view(np.int64),
-                                       single[at[first] + length - 1].view(np.int64), counts.astype(np.int64))],
-                ["hash", "prefix", "last", "n"])
+                [pa.array(v) for v in (prefix[at[first]].view(np.int64), single[at[first] + length - 1].view(np.int64),
+                                       counts.astype(np.int64))], ["prefix", "last", "n"])
 
-    return texts.mapInArrow(run, "hash bigint, prefix bigint, last bigint, n bigint").groupBy("hash").agg(
-        F.min("prefix").alias("prefix"), F.min("last").alias("last"), F.sum("n").alias("n")).filter(F.col("n") >= least_count)
+    def hashed(batches):
+        for batch in batches:
+            prefix, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("prefix", "last"))
+            yield pa.RecordBatch.from_arrays([pa.array(_longer(prefix, last).view(np.int64)), *batch.columns], ["hash", *batch.schema.names])
+
+    frequent_pairs = texts.mapInArrow(run, "prefix bigint, last bigint, n bigint").groupBy("prefix", "last").agg(
+        F.sum("n").alias("n")).filter(F.col("n") >= least_count)
+    return frequent_pairs.mapInArrow(hashed, "hash bigint, prefix bigint, last bigint, n bigint")
 
 
 class DoubleArray:
@@ -264,7 +271,10 @@ class PhraseTrie:
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Exact occurrences ``n`` in ``texts`` of each of ``phrases`` (``hash``, ``lang``, ``phrase``), by ``hash``."""
+    """Exact occurrences ``n`` in ``texts`` of each of ``phrases`` (``hash``, ``lang``, ``phrase``), by ``hash``.
+
+    Every task counts all phrases of a trie, and hands its counts on in arrays of ``COUNTED_TOGETHER``.
+    """
     tries, total = 1 + phrases.count() // TRIE_PHRASES, None
     for part in range(tries):
         own = phrases.filter(F.pmod("hash", F.lit(tries)) == part).select("hash", "lang", "phrase").toArrow()
@@ -279,9 +289,21 @@ def count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
             for lang, text in joined_texts(batches):
                 trie.count(lang, *numbered_words(text), counts)
             found = counts[trie.array.ends]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[found > 0]), pa.array(found[found > 0])], ["hash", "n"])
-
-        counted = texts.mapInArrow(run, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+            parts = [k for k in range(0, len(hashes), COUNTED_TOGETHER) if found[k:k + COUNTED_TOGETHER].any()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts, pa.int32()), pa.array([found[k:k + COUNTED_TOGETHER].tobytes() for k in parts], pa.binary())],
+                ["begin", "counts"])
+
+        def add(batches, shared=shared):
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for begin, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                    sums[begin] = sums.get(begin, 0) + np.frombuffer(counts, np.int64)
+            for begin, counts in sums.items():
+                own = shared.value[1][begin:begin + COUNTED_TOGETHER]
+                yield pa.RecordBatch.from_arrays([pa.array(own[counts > 0]), pa.array(counts[counts > 0])], ["hash", "n"])
+
+        counted = texts.mapInArrow(run, "begin int, counts binary").repartition("begin").mapInArrow(add, "hash bigint, n bigint")
         total = counted if total is None else total.union(counted)
     return total if total is not None else phrases.select("hash", F.lit(0).cast("bigint").alias("n"))
 
