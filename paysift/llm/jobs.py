@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from paysift.llm import (collocations, line_copies, main_text, mixing, near_copies, nearest, packing, passages, quality,
                          secret_scan, sharding, surrogates)
-from paysift.llm.stored import stored
 from paysift.operators.sequences import running_total
-from paysift.session import work_path
+from paysift.session import stored, work_path
 from paysift.sources.tables import load
 
 #: Names the environment variable with the secret that surrogates are keyed by.
