@@ -63,6 +63,8 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     """Every pair of rows whose fingerprints differ in one to three bits, as ids ``a`` < ``b``.
 
     ``prints`` has different fingerprints, each with an ``id``. A pair may be repeated.
+    Every fingerprint becomes 24 keys, which size estimates do not see: the hint keeps
+    a small-looking table from being broadcast with all its keys.
     """
     keys = []
     for start in range(BYTES):
@@ -78,8 +80,8 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     apart = "a.turned ^ b.turned"
     chain = " AND ".join(f"bit_count(shiftrightunsigned({apart}, {64 - 8 * n})) <= {MAX_BITS * n // BYTES}"
                          for n in range(3, BYTES))
-    return (table.alias("a").join(table.alias("b"), F.expr(f"a.key = b.key AND a.id < b.id AND {chain} "
-                                                           f"AND bit_count({apart}) <= {MAX_BITS}"))
+    return (table.alias("a").join(table.alias("b").hint("merge"), F.expr(
+                f"a.key = b.key AND a.id < b.id AND {chain} AND bit_count({apart}) <= {MAX_BITS}"))
             .selectExpr("a.id AS a", "b.id AS b"))
 
 

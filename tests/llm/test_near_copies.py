@@ -55,6 +55,12 @@ def test_close_pairs_loses_none(spark):
     assert found == {(a, b) for b in range(len(marks)) for a in range(b) if (marks[a] ^ marks[b]).bit_count() <= 3}
 
 
+def test_keys_of_all_fingerprints_are_not_broadcast(spark, capsys):
+    close_pairs(spark.createDataFrame([(1, 5), (2, 4)], "id long, fingerprint long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_paths_rings_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(1, 50), (50, 7), (7, 1), (9, 9)] + [(200, k) for k in range(201, 230)]
     random.Random(1).shuffle(links)
