@@ -35,3 +35,8 @@ def test_spellings_of_one_brand(spark):
     assert set(found) == {"corvella travel", "corvella travels", "corvela travel"}
     assert (found["corvella travel"].merchant_count, found["corvella travel"].similar_name) == (2, "corvella travels")
     assert similar_names(spark.createDataFrame([], "merchant_name string")).count() == 0
+
+
+def test_pairs_are_not_sorted_to_find_the_best(spark, capsys):
+    similar_names(spark.createDataFrame([("Corvella",), ("Corvellas",)], "merchant_name string")).explain()
+    assert "SortAggregate" not in capsys.readouterr().out
