@@ -8,6 +8,7 @@ labelled strengths are rejected.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.session import stored
+
 #: Score at the threshold: what reaches it is accepted.
 ACCEPTED = 0.7
-#: About so many labelled documents at most are used to fit.
-FIT_ROWS = 20_000
-#: Preference pairs for each of them.
+#: About so many labelled documents are paired with each other, in one task.
+BLOCK_ROWS = 20_000
+#: A block has about so many documents of the rarer kind at least, even if it gets larger for that.
+BLOCK_RARE = 100
+#: Partners of the other kind that each labelled document is compared with.
 PAIRS_PER_ROW = 8
 PENALTY = 1e-3
 
@@ -66,53 +71,99 @@ class Ranking(NamedTuple):
         return 1 / (1 + (1 / ACCEPTED - 1) * float(np.exp(-np.clip(strength, -500, 500))))
 
 
-def bradley_terry(better: np.ndarray, worse: np.ndarray) -> np.ndarray:
-    """Weights under which ``better`` rows tend to beat ``worse`` ones, by Newton's method."""
-    difference = better - worse
-    weights = np.zeros(difference.shape[1])
+def _sums(difference: np.ndarray, weights: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Number of pairs, and the sums over them of the likelihood's slope and bend at ``weights``."""
+    lost = 1 / (1 + np.exp(difference @ weights))
+    return len(difference), difference.T @ lost, (difference * (lost * (1 - lost))[:, None]).T @ difference
+
+
+def _newton(sums: Callable[[np.ndarray], tuple], size: int) -> np.ndarray:
+    """The likeliest weights, by Newton's method over what ``sums`` returns for given ones."""
+    weights = np.zeros(size)
     for _ in range(50):
-        lost = 1 / (1 + np.exp(difference @ weights))
-        slope = difference.T @ lost / len(difference) - PENALTY * weights
-        bend = (difference * (lost * (1 - lost))[:, None]).T @ difference / len(difference)
-        step = np.linalg.solve(bend + PENALTY * np.eye(len(weights)), slope)
-        weights += step
+        pairs, slope, bend = sums(weights)
+        step = np.linalg.solve(bend / pairs + PENALTY * np.eye(size), slope / pairs - PENALTY * weights)
+        weights = weights + step
         if np.abs(step).max() < 1e-9:
             break
     return weights
 
 
-def fit_ranking(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Ranking:
+def bradley_terry(better: np.ndarray, worse: np.ndarray) -> np.ndarray:
+    """Weights under which ``better`` rows tend to beat ``worse`` ones."""
+    return _newton(lambda weights: _sums(better - worse, weights), better.shape[1])
+
+
+def paired(good: np.ndarray, bad: np.ndarray, seed: int) -> np.ndarray:
+    """Differences between good and bad rows; every row meets ``PAIRS_PER_ROW`` drawn ones of the other kind."""
+    draw = np.random.default_rng(seed)
+    return np.concatenate([np.repeat(good, PAIRS_PER_ROW, axis=0) - bad[draw.integers(len(bad), size=PAIRS_PER_ROW * len(good))],
+                           good[draw.integers(len(good), size=PAIRS_PER_ROW * len(bad))] - np.repeat(bad, PAIRS_PER_ROW, axis=0)])
+
+
+def middle_after(values: DataFrame, rank: int) -> float:
+    """The middle between the ``rank``-th smallest ``value`` and the next one, exactly.
+
+    Values are counted in a thousand bins, then those of the bin with both in a
+    thousand narrower ones, and so on.
+    """
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    while low < high:
+        place = F.floor((F.col("value") - low) / (high - low) * 1000)
+        bins = (values.filter(F.col("value").between(low, high)).groupBy(place.alias("place"))
+                .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).sort("place").collect())
+        for k, found in enumerate(bins):
+            if rank <= found["n"]:
+                break
+            rank -= found["n"]
+        if rank == found["n"]:
+            return (found["high"] + bins[k + 1]["low"]) / 2
+        low, high = found["low"], found["high"]
+    return low
+
+
+def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
     """Learn which documents are preferred from ``labels`` (``doc_id``, ``quality`` 1 or 0).
 
-    About ``fit_rows`` labelled documents, chosen by a hash of their ids, take part; only
-    their features reach the driver. The threshold is the quantile of their strengths at
-    the share of documents with quality 0. If either kind is missing, nothing can be
-    learned, and every document is accepted. Null qualities are ignored.
+    All labelled documents take part. They are dealt into blocks by a hash of their ids, and
+    each is compared with others of its block; only sums over the pairs reach the driver.
+    The threshold lies between the strengths that have as many documents below them as have
+    quality 0. If either kind is missing, nothing can be learned, and every document is
+    accepted. Null qualities are ignored.
     """
-    known = labels.select(F.col("doc_id").alias("label_id"), "quality").filter("label_id IS NOT NULL AND quality IN (0, 1)")
-    share = min(1.0, fit_rows / max(1, known.count()))
-    sample = known.filter(F.pmod(F.xxhash64("label_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = labels.select(F.col("doc_id").alias("label_id"), F.col("quality").cast("int")).filter("label_id IS NOT NULL AND quality IN (0, 1)")
 
-    def run(batches):
+    def describe(batches):
         for batch in batches:
-            rows = [text_features(text.as_py()) for text in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.list_(pa.float64()))],
-                                             ["doc_id", "quality", "features"])
-
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("label_id"))
-            .select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int"), "text")
-            .mapInArrow(run, "doc_id bigint, quality int, features array<double>").collect())
-    rows.sort()
-    good, bad = (np.array([r["features"] for r in rows if r["quality"] == k]) for k in (1, 0))
-    if not len(good) or not len(bad):
+            rows = [text_features(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "features"])
+
+    described = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(describe, "doc_id bigint, features array<double>")
+    examples = stored(described.join(known.hint("merge"), F.col("doc_id") == F.col("label_id")).select("doc_id", "quality", "features"), "examples")
+    count = {r["quality"]: r["count"] for r in examples.groupBy("quality").count().collect()}
+    if len(count) < 2:
         return Ranking(np.zeros(len(FEATURES)), -1.0)
-    everything, draw = np.concatenate([bad, good]), np.random.default_rng(0)
-    spread = everything.std(axis=0) + 1e-9
-    pairs = PAIRS_PER_ROW * len(rows)
-    weights = bradley_terry(good[draw.integers(len(good), size=pairs)] / spread,
-                            bad[draw.integers(len(bad), size=pairs)] / spread) / spread
-    threshold = np.quantile(everything @ weights, len(bad) / len(rows), method="midpoint")
-    return Ranking(weights, float(threshold))
+    spread = np.array(examples.agg(*[F.stddev_pop(F.col("features")[k]) for k in range(len(FEATURES))]).first()) + 1e-9
+    n_blocks = max(1, min(sum(count.values()) // BLOCK_ROWS, min(count.values()) // BLOCK_RARE))
+    kinds = [F.flatten(F.array_sort(F.collect_list(F.when(F.col("quality") == k, F.col("features"))))).alias(name) for k, name in ((1, "good"), (0, "bad"))]
+    blocks = stored(examples.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")).agg(*kinds), "blocks")
+
+    def sums(weights: np.ndarray) -> tuple:
+        def run(batches):
+            for batch in batches:
+                for block, *rows in zip(*batch.columns):
+                    good, bad = (r.values.to_numpy().reshape(-1, len(spread)) / spread for r in rows)
+                    if len(good) and len(bad):
+                        pairs, slope, bend = _sums(paired(good, bad, block.as_py()), weights)
+                        yield pa.RecordBatch.from_pylist([{"block": block.as_py(), "sums": [pairs, *slope, *bend.ravel()]}],
+                                                         pa.schema([("block", pa.int64()), ("sums", pa.list_(pa.float64()))]))
+
+        total = np.sum([r["sums"] for r in sorted(blocks.mapInArrow(run, "block bigint, sums array<double>").collect())], axis=0)
+        return total[0], total[1:len(spread) + 1], total[len(spread) + 1:].reshape(len(spread), -1)
+
+    weights = _newton(sums, len(spread)) / spread
+    strength = sum((F.col("features")[k] * float(w) for k, w in enumerate(weights)), F.lit(0.0))
+    return Ranking(weights, middle_after(examples.select(strength.alias("value")), count[0]))
 
 
 def score_quality(docs: DataFrame, ranking: Ranking, name: str = "quality_score") -> DataFrame:

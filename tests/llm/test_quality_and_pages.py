@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from paysift.llm.main_text import extract_main_text, main_text
-from paysift.llm.quality import ACCEPTED, FEATURES, bradley_terry, fit_ranking, score_quality, text_features
+from paysift.llm.quality import ACCEPTED, FEATURES, bradley_terry, fit_ranking, middle_after, paired, score_quality, text_features
 
 
 def texts(count, seed):
@@ -47,6 +47,29 @@ def test_nothing_to_learn_accepts_everything(spark):
     assert score_quality(docs.limit(0), ranking).count() == 0
 
 
+def test_every_labelled_document_is_fitted(spark, monkeypatch):
+    import paysift.llm.quality as quality
+    rows = list(texts(400, 4))
+    docs = spark.createDataFrame([(k, t) for k, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, q) for k, _, q in rows], "doc_id long, quality int")
+    monkeypatch.setattr(quality, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(quality, "BLOCK_RARE", 20)
+    ranking = quality.fit_ranking(docs, labels)
+    strengths = sorted(float(ranking.weights @ text_features(t)) for _, t, _ in rows)
+    assert ranking.threshold == pytest.approx((strengths[99] + strengths[100]) / 2, rel=1e-9)
+
+
+def test_every_row_is_paired():
+    good, bad = np.arange(1.0, 8)[:, None] * 100, np.arange(3.0)[:, None]
+    pairs = paired(good, bad, 0)[:, 0]
+    assert len(pairs) == 8 * 10 and {round(p / 100) * 100 for p in pairs} == set(good[:, 0]) and {-p % 100 for p in pairs} == {0, 1, 2}
+
+
+@pytest.mark.parametrize("values, rank, middle", [([3, 1, 2, 9], 2, 2.5), ([1, 1, 1, 5], 2, 1), ([4, 4], 1, 4), ([0, 1e9, 1e-9, 3e-9], 2, 2e-9)])
+def test_middle_after_a_rank(spark, values, rank, middle):
+    assert middle_after(spark.createDataFrame([(float(v),) for v in values], "value double"), rank) == pytest.approx(middle, rel=1e-12)
+
+
 def test_weights_recover_known_strengths():
     draw = np.random.default_rng(3)
     a, b, weights = draw.normal(size=(20000, 3)), draw.normal(size=(20000, 3)), np.array([1.5, -1.0, 0.0])
