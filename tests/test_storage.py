@@ -136,6 +136,18 @@ def test_partitioned_write_reads_null_and_odd_keys(spark):
     assert _rows(back.select("id", "m", "d")) == rows
 
 
+def test_many_partitions_are_written_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "PARTITIONS_PER_TASK", 10)
+    path = work_path(spark, "many_partitions")
+    rows = [(k, None if k % 20 == 0 else f"M{k % 20}", dt.date(2026, 4, 1 + k % 3)) for k in range(240)]
+    sinks.write_many_partitions(spark.createDataFrame(rows, "id int, m string, d date"), path, ["d", "m"], ["id"])
+    back = spark.read.schema("id int, d date, m string").parquet(path)
+    assert sorted(map(tuple, back.select("id", "m", "d").collect())) == rows
+    files = [f.split("/part-") for f in back.inputFiles()]
+    assert len({name[:5] for _, name in files}) >= 5
+    assert len({folder for folder, _ in files}) == 60 and len(files) < 70
+
+
 def test_read_database_in_parallel(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
