@@ -20,12 +20,12 @@ from paysift.session import stored
 
 #: Score at the threshold: what reaches it is accepted.
 ACCEPTED = 0.7
-#: About so many labelled documents are paired with each other, in one task.
-BLOCK_ROWS = 20_000
+#: About so many labelled documents are compared with each other.
+BLOCK_ROWS = 500
 #: A block has about so many documents of the rarer kind at least, even if it gets larger for that.
 BLOCK_RARE = 100
-#: Partners of the other kind that each labelled document is compared with.
-PAIRS_PER_ROW = 8
+#: Pairs held in memory at a time, or those of one good document if they are more.
+PAIRS_AT_ONCE = 50_000
 PENALTY = 1e-3
 
 #: Groups of ASCII bytes that are counted in each text.
@@ -94,11 +94,9 @@ def bradley_terry(better: np.ndarray, worse: np.ndarray) -> np.ndarray:
     return _newton(lambda weights: _sums(better - worse, weights), better.shape[1])
 
 
-def paired(good: np.ndarray, bad: np.ndarray, seed: int) -> np.ndarray:
-    """Differences between good and bad rows; every row meets ``PAIRS_PER_ROW`` drawn ones of the other kind."""
-    draw = np.random.default_rng(seed)
-    return np.concatenate([np.repeat(good, PAIRS_PER_ROW, axis=0) - bad[draw.integers(len(bad), size=PAIRS_PER_ROW * len(good))],
-                           good[draw.integers(len(good), size=PAIRS_PER_ROW * len(bad))] - np.repeat(bad, PAIRS_PER_ROW, axis=0)])
+def paired(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Differences between every good row and every bad one."""
+    return (good[:, None] - bad[None]).reshape(-1, good.shape[1])
 
 
 def middle_after(values: DataFrame, rank: int) -> float:
@@ -126,7 +124,7 @@ def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
     """Learn which documents are preferred from ``labels`` (``doc_id``, ``quality`` 1 or 0).
 
     All labelled documents take part. They are dealt into blocks by a hash of their ids, and
-    each is compared with others of its block; only sums over the pairs reach the driver.
+    each is compared with all of the other kind in its block; only sums over the pairs reach the driver.
     The threshold lies between the strengths that have as many documents below them as have
     quality 0. If either kind is missing, nothing can be learned, and every document is
     accepted. Null qualities are ignored.
@@ -151,12 +149,16 @@ def fit_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
     def sums(weights: np.ndarray) -> tuple:
         def run(batches):
             for batch in batches:
-                for block, *rows in zip(*batch.columns):
+                total = np.zeros(1 + len(spread) + len(spread) ** 2)
+                for _, *rows in zip(*batch.columns):
                     good, bad = (r.values.to_numpy().reshape(-1, len(spread)) / spread for r in rows)
-                    if len(good) and len(bad):
-                        pairs, slope, bend = _sums(paired(good, bad, block.as_py()), weights)
-                        yield pa.RecordBatch.from_pylist([{"block": block.as_py(), "sums": [pairs, *slope, *bend.ravel()]}],
-                                                         pa.schema([("block", pa.int64()), ("sums", pa.list_(pa.float64()))]))
+                    some = max(1, PAIRS_AT_ONCE // max(1, len(bad)))
+                    for k in range(0, len(good) if len(bad) else 0, some):
+                        pairs, slope, bend = _sums(paired(good[k:k + some], bad), weights)
+                        total += [pairs, *slope, *bend.ravel()]
+                if batch.num_rows:
+                    yield pa.RecordBatch.from_pylist([{"block": batch.column(0)[0].as_py(), "sums": total.tolist()}],
+                                                     pa.schema([("block", pa.int64()), ("sums", pa.list_(pa.float64()))]))
 
         total = np.sum([r["sums"] for r in sorted(blocks.mapInArrow(run, "block bigint, sums array<double>").collect())], axis=0)
         return total[0], total[1:len(spread) + 1], total[len(spread) + 1:].reshape(len(spread), -1)

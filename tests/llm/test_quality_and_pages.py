@@ -59,10 +59,20 @@ def test_every_labelled_document_is_fitted(spark, monkeypatch):
     assert ranking.threshold == pytest.approx((strengths[99] + strengths[100]) / 2, rel=1e-9)
 
 
+def test_weights_come_from_all_pairs(spark):
+    rows = list(texts(120, 5))
+    ranking = fit_ranking(spark.createDataFrame([(k, t) for k, t, _ in rows], "doc_id long, text string"),
+                          spark.createDataFrame([(k, q) for k, _, q in rows], "doc_id long, quality int"))
+    features, good = np.array([text_features(t) for _, t, _ in rows]), np.array([q == 1 for *_, q in rows])
+    spread = features.std(axis=0) + 1e-9
+    better, worse = (features[good] / spread).repeat(30, axis=0), np.tile(features[~good] / spread, (90, 1))
+    assert np.allclose(ranking.weights * spread, bradley_terry(better, worse), rtol=1e-6, atol=1e-8)
+
+
 def test_every_row_is_paired():
     good, bad = np.arange(1.0, 8)[:, None] * 100, np.arange(3.0)[:, None]
-    pairs = paired(good, bad, 0)[:, 0]
-    assert len(pairs) == 8 * 10 and {round(p / 100) * 100 for p in pairs} == set(good[:, 0]) and {-p % 100 for p in pairs} == {0, 1, 2}
+    pairs = paired(good, bad)[:, 0]
+    assert len(set(pairs)) == len(pairs) == 7 * 3 and {round(p / 100) * 100 for p in pairs} == set(good[:, 0]) and {-p % 100 for p in pairs} == {0, 1, 2}
 
 
 @pytest.mark.parametrize("values, rank, middle", [([3, 1, 2, 9], 2, 2.5), ([1, 1, 1, 5], 2, 1), ([4, 4], 1, 4), ([0, 1e9, 1e-9, 3e-9], 2, 2e-9)])
