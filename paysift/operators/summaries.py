@@ -53,8 +53,8 @@ def quality_report(payments: DataFrame, merchants: DataFrame, users: DataFrame)
     """One row of data-quality counts over all stored payment rows.
 
     Each check is an aggregate over the few columns it needs, so no whole row is shuffled. Rows that agree
-    in transaction and recording time are copies. Unknown merchants and users are found among the
-    counts per merchant and per user, in which a hot one is a single row.
+    in transaction and recording time (if payments have one) are copies. Unknown merchants are found by a join
+    that Spark can split where one merchant is hot, unknown users among the counts per user.
     """
     norm = F.upper(rules.strip_controls("status"))
     norm = F.when(norm == "COMPLETE", F.lit("COMPLETED")).otherwise(norm)
@@ -63,15 +63,18 @@ def quality_report(payments: DataFrame, merchants: DataFrame, users: DataFrame)
         F.count_if(F.col("merchant_id").isNull()).alias("null_merchant"), F.count_if(F.col("user_id").isNull()).alias("null_user"),
         F.count_if(~F.coalesce(norm.isin(*rules.KNOWN_STATUSES), F.lit(False))).alias("unknown_status"),
         F.count_if(F.col("amount").isNull()).alias("null_amount"), F.count_if(F.col("amount") <= 0).alias("non_positive_amount"))
-    versions = payments.groupBy("transaction_id", "created_at").agg((F.count("*") - 1).alias("copies"))
-    repeated = versions.groupBy("transaction_id").agg(F.sum("copies").alias("copies")).agg(
-        F.count("transaction_id").alias("distinct_transactions"), F.sum("copies").alias("repeated_rows"))
-
-    def orphans(dimension: DataFrame, key: str, name: str) -> DataFrame:
-        counts = payments.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
-        return counts.join(dimension.select(key), key, "left_anti").agg(F.sum("n").alias(name))
-
-    parts = [rows, repeated, orphans(merchants, "merchant_id", "orphan_merchant"), orphans(users, "user_id", "orphan_user")]
+    known = merchants.select(F.col("merchant_id").alias("_known")).distinct()
+    # A null-safe join shuffles the distinct keys once more; only then can Spark split a hot merchant.
+    screened = payments.join(known, F.col("merchant_id").eqNullSafe(F.col("_known")), "left")
+    versions = screened.groupBy(*[c for c in ("transaction_id", "created_at") if c in payments.columns]).agg(
+        (F.count("*") - 1).alias("copies"),
+        F.count_if(F.col("merchant_id").isNotNull() & F.col("_known").isNull()).alias("orphans"))
+    repeated = versions.groupBy("transaction_id").agg(F.sum("copies").alias("copies"), F.sum("orphans").alias("orphans")).agg(
+        F.count("transaction_id").alias("distinct_transactions"), F.sum("copies").alias("repeated_rows"),
+        F.sum("orphans").alias("orphan_merchant"))
+    per_user = payments.where("user_id IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("n"))
+    orphan_users = per_user.join(users.select("user_id"), "user_id", "left_anti").agg(F.sum("n").alias("orphan_user"))
+    parts = [rows, repeated, orphan_users]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return together.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in (
         "row_count", "distinct_transactions", "repeated_rows", "null_merchant", "orphan_merchant",
