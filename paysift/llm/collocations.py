@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.session import stored
@@ -136,12 +136,14 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
 
 
 def longer_phrases(texts: DataFrame, shorter: DataFrame, length: int, least_count: int) -> DataFrame:
-    """Phrases of ``length`` words that may be frequent: ``hash``, ``prefix``, ``last`` and ``n``, hashed counts.
+    """Phrases of ``length`` words that may be frequent: ``prefix`` and ``last``, see ``_half``, of all words but one and of that one.
 
     ``shorter`` are the frequent phrases with one word less. Only places where two of them
-    overlap are counted.
+    overlap are counted. Most phrases are rare: adding their counts up before the shuffle too
+    would save few rows, and every task would need memory for all its phrases.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(_bitmap(shorter))
+    spark = texts.sparkSession
+    frequent = spark.sparkContext.broadcast(_bitmap(shorter))
 
     def run(batches):
         bits = frequent.value
@@ -152,19 +154,30 @@ def longer_phrases(texts: DataFrame, shorter: DataFrame, length: int, least_coun
             place = (prefix >> np.uint64(64 - MAP_BITS)).astype(np.int64)
             known = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool) & (prefix != 0)
             at = np.flatnonzero(known[:-1] & known[1:])
-            _, first, counts = np.unique(_longer(prefix[at], single[at + length - 1]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(v) for v in (prefix[at[first]].view(np.int64), single[at[first] + length - 1].view(np.int64),
-                                       counts.astype(np.int64))], ["prefix", "last", "n"])
+            halves = prefix[at] >> np.uint64(32) << np.uint64(32) | single[at + length - 1] >> np.uint64(32)
+            pairs, counts = np.unique(halves, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts.astype(np.int64))], ["pair", "n"])
+
+    counted = texts.mapInArrow(run, "pair bigint, n bigint").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "pair")
+    return counted.groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count).select(
+        _half("pair").alias("prefix"), _half(F.shiftleft("pair", 32)).alias("last"))
+
+
+def _half(hashed: Column | str) -> Column:
+    """The leading 32 bits of a hash. Phrases that share them become candidates together, and are told apart when they are counted."""
+    return F.shiftright(hashed, 32)
 
-    def hashed(batches):
+
+def _with_hashes(phrases: DataFrame) -> DataFrame:
+    """``hash``, ``lang`` and ``phrase``, from the hashes ``start_hash`` and ``word_hash`` of a phrase's two parts."""
+
+    def run(batches):
         for batch in batches:
-            prefix, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("prefix", "last"))
-            yield pa.RecordBatch.from_arrays([pa.array(_longer(prefix, last).view(np.int64)), *batch.columns], ["hash", *batch.schema.names])
+            start, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("start_hash", "word_hash"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_longer(start, word).view(np.int64)), batch.column("lang"), batch.column("phrase")], ["hash", "lang", "phrase"])
 
-    frequent_pairs = texts.mapInArrow(run, "prefix bigint, last bigint, n bigint").groupBy("prefix", "last").agg(
-        F.sum("n").alias("n")).filter(F.col("n") >= least_count)
-    return frequent_pairs.mapInArrow(hashed, "hash bigint, prefix bigint, last bigint, n bigint")
+    return phrases.mapInArrow(run, "hash bigint, lang string, phrase string")
 
 
 class DoubleArray:
@@ -312,11 +325,12 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least_count: int) -> Da
     """All phrases of up to ``MOST_WORDS`` words with at least ``least_count`` occurrences: ``lang``, ``phrase``, ``n``."""
     single = words.filter(F.col("n") >= least_count).select("hash", "lang", "phrase")
     level, levels = single, single
-    last = single.select(F.col("hash").alias("last"), F.col("phrase").alias("word"))
+    last = single.select(_half("hash").alias("last"), F.col("hash").alias("word_hash"), "lang", F.col("phrase").alias("word"))
     for length in range(2, MOST_WORDS + 1):
-        prefix = level.select(F.col("hash").alias("prefix"), "lang", F.col("phrase").alias("start"))
-        level = stored(longer_phrases(texts, level, length, least_count).join(prefix, "prefix").join(last, "last").select(
-            "hash", "lang", F.concat_ws(" ", "start", "word").alias("phrase")), "frequent-phrases")
+        prefix = level.select(_half("hash").alias("prefix"), F.col("hash").alias("start_hash"), "lang", F.col("phrase").alias("start"))
+        longer = longer_phrases(texts, level, length, least_count).join(prefix, "prefix").join(last, ["last", "lang"])
+        level = stored(_with_hashes(longer.select(
+            "start_hash", "word_hash", "lang", F.concat_ws(" ", "start", "word").alias("phrase"))), "frequent-phrases")
         levels = levels.union(level)
     levels = stored(levels, "phrase-candidates")
     return levels.join(count_phrases(texts, levels), "hash").filter(F.col("n") >= least_count).select("lang", "phrase", "n")

@@ -46,6 +46,28 @@ def test_like_plain_counting(spark, monkeypatch, least, best, tries):
     assert sorted(map(tuple, found)) == plain_collocations(rows, least, best)
 
 
+def test_phrases_whose_hashes_begin_alike_stay_apart(spark):
+    words = [f"v{k}" for k in range(400_000)]
+    halves = collocations.hashed_words("en", " ".join(words).encode()) >> np.uint64(32)
+    order = np.argsort(halves, kind="stable")
+    alike = order[:-1][np.diff(halves[order]) == 0][0]
+    one, other = (words[k] for k in np.flatnonzero(halves == halves[alike])[:2])
+    # Made-up texts: "big" meets both words 4 times, and "old" meets one of them 7 times and the other once.
+    rows = [(k, "en", text) for k, text in enumerate(
+        4 * [f"big {one}. big {other}"] + 7 * [f"old {one} sat"] + [f"old {other} sat"] + 9 * [f"{one}. {other}. big. old. sat"])]
+    found = collocations.collocations(spark.createDataFrame(rows, DOCS), 5).collect()
+    assert sorted(map(tuple, found)) == plain_collocations(rows, 5, 2000)
+    assert [r.phrase for r in found] == [f"old {one} sat"]
+
+
+def test_phrases_are_shuffled_by_one_number_and_added_up_once_there(spark):
+    texts = spark.createDataFrame([("en", "a b a b")], "lang string, text string")
+    single = collocations.word_counts(texts).select("hash", "lang", "phrase")
+    plan = collocations.longer_phrases(texts, single, 2, 1)._jdf.queryExecution().executedPlan().toString()
+    above, exchange, below = plan.partition("Exchange hashpartitioning(pair")
+    assert exchange and "HashAggregate" in above and "HashAggregate" not in below and "Exchange" not in above + below
+
+
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], DOCS)).count() == 0
 
