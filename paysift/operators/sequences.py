ip_payment_velocity: count the past hour with one shuffle by address and hour

Symptom: The query shuffled 425 MB and read 863 MB of shuffled data for 0.05 GB of payments.
Evidence: The sliding count was a union of five branches with two joins that carried totals over. Each branch chose other columns, so payments were read twice and put in order again and again (34 exchanges in the plan).
Fix: Each payment now goes to its own block of time and to the next one, where it counts until it leaves the window. Blocks are as long as the window, so one shuffle by address and block serves all counts. Click frequency uses the same function.
Effect: at 1 GB of input CPU 1195 -> 295 s, shuffle 4.38 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.36 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 4723 -> 1066 s, shuffle 26.29 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.15 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 1005 -> 374 s, shuffle 4.38 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.36 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -7,6 +7,7 @@ into fixed time buckets: row-level windows run per (group, bucket), which is
 bounded by the arrival rate, and only one row per bucket travels through
 the per-group window that stitches buckets together. The number of buckets
 per group is bounded by the time span, not by the data volume.
+Counts in a sliding window need no stitching: their buckets are as long as the window.
 """
 
 from __future__ import annotations
@@ -89,45 +90,41 @@ def sliding_counts(events: DataFrame, group_col: str, ts_col: str, id_col: str,
                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per row: rows of its group with time in [t - window, t]; optionally distinct values too.
 
-    A sweep line: every row adds +1 at its time and -1 just after its time
-    plus the window; the count at a row is the running total of all changes
-    at or before its time. For distinct values each (group, value, time)
-    counts only until the next time the same value appears, so a value is
-    present exactly while its latest appearance is inside the window. Both
-    kinds of change run through one bucketed running total.
+    Time is cut into blocks one microsecond longer than the window. A row then counts
+    in its own block from its time on, and in the next block until as far into it.
+    Every row goes to both, so one shuffle by group and block brings together all
+    that a count needs, and a task never needs more of a group than two blocks.
+    A value is present from its first row until its latest one leaves the window.
+    Rows without a group or a time are left out. ``bucket_seconds`` changes nothing here.
     Returns ``id_col``, ``window_count`` and (if asked) ``window_distinct``.
     """
-    one = F.expr("INTERVAL 1 MICROSECOND")
-    span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(window_seconds))
-    base = events.select(group_col, ts_col, id_col, *([distinct_col] if distinct_col else []))
-    id_type = base.schema[id_col].dataType
-
-    def change(t, d_count, d_distinct, frame):
-        return frame.select(group_col, t.alias("_t"), F.lit(0).alias("_kind"), F.lit(d_count).alias("_dc"),
-                            F.lit(d_distinct).alias("_dd"), F.lit(None).cast(id_type).alias(id_col))
-
-    parts = [change(F.col(ts_col), 1, 0, base), change(F.col(ts_col) + span + one, -1, 0, base)]
-    if distinct_col is not None:
-        present = (base.where(F.col(distinct_col).isNotNull())
-                   .select(group_col, distinct_col, ts_col).distinct())
-        present = neighbor_time(present, [group_col, distinct_col], ts_col, [], "_next",
-                                previous=False, bucket_seconds=bucket_seconds)
-        end = F.when(F.col("_next").isNull(), F.col(ts_col) + span + one).otherwise(
-            F.least(F.col("_next"), F.col(ts_col) + span + one))
-        parts += [change(F.col(ts_col), 0, 1, present), change(end, 0, -1, present)]
-    # kind 0 = change, kind 1 = query: changes at a query's instant come first.
-    parts.append(base.select(group_col, F.col(ts_col).alias("_t"), F.lit(1).alias("_kind"),
-                             F.lit(0).alias("_dc"), F.lit(0).alias("_dd"), F.col(id_col)))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    rows = rows.withColumn("_bucket", time_bucket("_t", bucket_seconds))
-    summed = running_total(rows, [group_col], "_bucket", ["_t", "_kind"], ["_dc", "_dd"],
-                           ["window_count", "window_distinct"])
-    out = [F.col(id_col), F.col("window_count").cast("long").alias("window_count")]
+    length = window_seconds * 1_000_000 + 1
+    value = F.col(distinct_col) if distinct_col is not None else F.lit(None)
+    rows = events.where(F.col(group_col).isNotNull() & F.col(ts_col).isNotNull()).select(
+        F.col(group_col).alias("_group"), F.unix_micros(ts_col).alias("_t"), value.alias("_value"), F.col(id_col).alias("_id"),
+        F.explode(F.array(F.lit(False), F.lit(True))).alias("_leaves"))
+    leaves = F.col("_leaves")
+    rows = rows.select("_group", "_t", "_value", "_leaves", F.when(~leaves, F.col("_id")).alias("_id"),
+                       (F.col("_t") - F.pmod("_t", F.lit(length)) + F.when(leaves, length).otherwise(0)).alias("_block")
+                       ).repartition("_group", "_block")  # serves the windows by value too
+    block = Window.partitionBy("_group", "_block")
+    until_now = block.orderBy(F.col("_t") + F.when(leaves, length).otherwise(0))
+    whole = until_now.rowsBetween(_UNBOUNDED, Window.unboundedFollowing)
+
+    def present(comes: Column, goes: Column) -> Column:
+        """What came in the block before or in this one until now, without what has gone."""
+        return (F.sum(F.when(leaves, comes).otherwise(0)).over(whole)
+                + F.sum(F.when(leaves, -goes).otherwise(comes)).over(until_now)).cast("long")
+
+    counts = {"window_count": present(F.lit(1), F.lit(1))}
     if distinct_col is not None:
-        out.append(F.col("window_distinct").cast("long").alias("window_distinct"))
-    return summed.where(F.col("_kind") == 1).select(*out)
+        same_value = Window.partitionBy("_group", "_block", "_value").orderBy("_t")
+        before, after = F.col("_t") - F.lag("_t").over(same_value), F.lead("_t").over(same_value) - F.col("_t")
+        rows = rows.select("*", *[(F.col("_value").isNotNull() & (gap.isNull() | (gap >= length))).cast("int").alias(name)
+                                  for name, gap in (("_comes", before), ("_goes", after))])
+        counts["window_distinct"] = present(F.col("_comes"), F.col("_goes"))
+    return rows.select("_leaves", F.col("_id").alias(id_col), *[c.alias(name) for name, c in counts.items()]).where(
+        ~leaves).drop("_leaves")
 
 
 def row_index(df: DataFrame, ts_col: str, tie_cols: Sequence[str], out_col: str,

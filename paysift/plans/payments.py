@@ -565,7 +565,7 @@ def ip_payment_velocity(spark: SparkSession, data_dir: str, window_seconds: int
     """Per current payment with an IP: payments and distinct users from that IP in the past hour.
 
     The address and time travel with the id, so nothing is joined back. Counted
-    with a bucketed sweep (``operators.sequences.sliding_counts``), so
+    by address and time block (``operators.sequences.sliding_counts``), so
     a shared proxy address with a large share of traffic is spread over many
     tasks instead of one window partition.
     """

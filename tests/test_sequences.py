@@ -42,6 +42,31 @@ def test_sliding_counts_match_brute_force(spark, events, bucket):
     assert got == want
 
 
+@pytest.mark.parametrize("seconds", [0, 1, 600, 86400])
+def test_sliding_counts_of_odd_rows(spark, seconds):
+    """Rows at the very edge of the window, before 1970, repeated, and without a group, a time or a value."""
+    edge = dt.timedelta(seconds=seconds)
+    tick = dt.timedelta(microseconds=1)
+    old = dt.datetime(1969, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
+    times = [t + k * edge + d for t in (BASE, old) for k in (0, 1, 2) for d in (-tick, 0 * tick, tick)]
+    rows = [(f"e{i}", key, t, user) for i, t in enumerate(times) for key, user in (("a", "u1"), ("a", f"u{i % 3}"), ("b", None))]
+    rows += [rows[0], rows[0], ("no group", None, BASE, "u1"), ("no time", "a", None, "u1")]
+    df = spark.createDataFrame(rows, "id string, k string, t timestamp, u string")
+    want = []
+    for rid, k, t, _ in rows:
+        if k and t:
+            near = [r for r in rows if r[1] == k and r[2] and t - edge <= r[2] <= t]
+            want.append((rid, len(near), len({r[3] for r in near} - {None})))
+    assert sorted(map(tuple, sliding_counts(df, "k", "t", "id", seconds, distinct_col="u").collect())) == sorted(want)
+    assert sorted(map(tuple, sliding_counts(df, "k", "t", "id", seconds).collect())) == sorted(w[:2] for w in want)
+    assert sliding_counts(df.limit(0), "k", "t", "id", seconds, distinct_col="u").count() == 0
+
+
+def test_sliding_counts_shuffle_once(spark, events):
+    counts = sliding_counts(events[1], "k", "t", "id", 3600, distinct_col="u")
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 @pytest.mark.parametrize("previous", [True, False])
 def test_neighbor_time_matches_brute_force(spark, events, previous):
     rows, df = events
