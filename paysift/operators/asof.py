@@ -11,7 +11,7 @@ from paysift.operators.sequences import time_bucket
 
 
 def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, columns: Sequence[str],
-              bucket_seconds: int = 86_400) -> DataFrame:
+              bucket_seconds: int = 86_400, times: DataFrame | None = None) -> DataFrame:
     """``left`` with ``columns`` of the last ``right`` row of the same key at or before ``left_time``.
 
     Rows without such a row, without a key or without a time get NULLs; no row of ``left`` is lost or
@@ -21,6 +21,9 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     last value of the buckets before it, for which only one row per bucket is compared. So the
     work is a sort, however many versions a key has, and a key with very many rows is
     spread over as many tasks as it has buckets.
+
+    ``times`` may be a table that is cheaper to compute than ``left`` and has at least all its keys
+    and times, in columns of the same names. It tells which buckets need a value.
     """
     value = F.struct(*columns)
     rows = left.select(F.col(key).alias("_key"), F.col(left_time).alias("_time"), F.lit(1).alias("_side"),
@@ -31,10 +34,13 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right
     both = rows.union(versions).withColumn("_bucket", time_bucket("_time", bucket_seconds))
     within = Window.partitionBy("_key", "_bucket").orderBy("_time", "_side", "_value").rowsBetween(Window.unboundedPreceding, 0)
     found = both.withColumn("_found", F.last("_value", ignorenulls=True).over(within))
-    # The last version of every bucket, carried over to the buckets after it.
-    ends = both.groupBy("_key", "_bucket").agg(F.max(F.when(F.col("_side") == 0, F.struct("_time", "_value"))).alias("_end"))
-    before = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(F.col("_key").alias("_k"), F.col("_bucket").alias("_b"), F.last("_end._value", ignorenulls=True).over(before).alias("_before"))
+    # The last version of every bucket, carried over to the buckets after it that have rows of the left table.
+    ends = versions.groupBy("_key", time_bucket("_time", bucket_seconds).alias("_bucket")).agg(F.max(F.struct("_time", "_value")).alias("_end"))
+    asked = (left if times is None else times).select(F.col(key).alias("_key"), time_bucket(left_time, bucket_seconds).alias("_bucket")).distinct()
+    asked = asked.withColumn("_end", F.lit(None).cast(ends.schema["_end"].dataType))
+    before = Window.partitionBy("_key").orderBy("_bucket", F.col("_end").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = asked.union(ends).select(F.col("_key").alias("_k"), F.col("_bucket").alias("_b"), F.col("_end").isNull().alias("_asked"),
+                                       F.last("_end._value", ignorenulls=True).over(before).alias("_before")).where("_asked")
     joined = found.where("_side = 1").join(
         carried.where("_before IS NOT NULL"), (F.col("_key") == F.col("_k")) & (F.col("_bucket") == F.col("_b")), "left")
     return joined.select("_row.*", F.coalesce("_found", "_before").alias("_version")).select(

@@ -117,12 +117,13 @@ def payment_facts(payments: DataFrame, merchants: DataFrame, updates: DataFrame,
     """Each current payment with its merchant as it stood at the time, the user's country and US dollars."""
     current = convert_currency(current_versions(payments.select(
         "transaction_id", "created_at", "transaction_ts", "merchant_id", "user_id", "status", "payment_method", "currency",
-        "amount")), fx_rates)
+        "amount")), fx_rates).select("transaction_id", "transaction_ts", "merchant_id", "user_id", "status", "payment_method",
+                                     "currency", "amount", "amount_usd")
     attributes = {"merchant_status": "status", "industry": "industry", "merchant_risk": "risk_score", "merchant_country": "country_code"}
     changed = updates.select("merchant_id", "updated_at", F.struct(*[F.col(c).alias(a) for a, c in attributes.items()]).alias("_changed"))
     first = merchants.select(F.col("merchant_id").alias("_merchant"), F.struct(*[F.col(c).alias(a) for a, c in attributes.items()]).alias("_first"))
     # A merchant that is new in the change feed has no row before its first change.
-    at_the_time = (asof_join(current, changed, "merchant_id", "transaction_ts", "updated_at", ["_changed"])
+    at_the_time = (asof_join(current, changed, "merchant_id", "transaction_ts", "updated_at", ["_changed"], times=payments)
                    .join(first, F.col("merchant_id") == F.col("_merchant"), "left")
                    .withColumn("_version", F.coalesce("_changed", "_first")).select("*", "_version.*"))
     countries = users.select(F.col("user_id").alias("_user"), F.col("country").alias("user_country"))

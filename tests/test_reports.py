@@ -125,6 +125,9 @@ def test_facts_keep_the_merchant_of_the_time(spark, rates):
     assert rows(reports.payment_facts(table, base, feed, users, rates), "transaction_id", "industry", "user_country", "amount_usd") == sorted([
         ("before", "old", "NZ", D("100.00")), ("moment", "new", "NZ", None), ("too early", None, None, D("100.00")),
         ("after", "late", None, None)], key=str)
+    # Current versions are found once, with a limit before and one after the shuffle.
+    plan = reports.payment_facts(table, base, feed, users, rates)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2
 
 
 def test_drift(spark):

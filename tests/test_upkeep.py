@@ -100,6 +100,14 @@ def test_asof_join_finds_the_last_version(spark, bucket_seconds):
     assert sorted((r.id, r.v or "", r.n or 0) for r in joined.collect()) == sorted((k, v or "", n or 0) for k, key, t in left for v, n in [last(key, t)])
 
 
+def test_asof_join_takes_its_buckets_from_a_wider_table(spark):
+    at = lambda day: dt.datetime(2026, 3, day, tzinfo=UTC)
+    every = spark.createDataFrame([(1, "a", at(2)), (2, "a", at(9)), (3, "b", at(9)), (4, None, at(9)), (5, "a", None), (6, "a", at(1))], "id int, key string, ts timestamp")
+    versions = spark.createDataFrame([("a", at(1) + dt.timedelta(hours=1), "first"), ("a", at(4), "second"), ("b", at(10), "late")], "key string, since timestamp, v string")
+    joined = asof_join(every.where("id > 1"), versions, "key", "ts", "since", ["v"], times=every)
+    assert sorted((r.id, r.v) for r in joined.collect()) == [(2, "second"), (3, None), (4, None), (5, None), (6, None)]
+
+
 def test_refreshed_metrics_equal_a_rebuild(spark, odd):
     table = f"{run_namespace(spark, 'metrics')}.daily"
     records = spark.read.parquet(f"{odd}/payments.parquet")
